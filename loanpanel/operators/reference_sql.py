@@ -305,3 +305,174 @@ GROUP BY 1, 2
 """
 
 APPROX_MONTHLY_LOAN_COUNT_SQL = None  # an estimate: tested against the exact count instead
+
+MONTHLY_PORTFOLIO_SUMMARY_SQL = _BASE + """,
+pr AS (SELECT month_reporting, sum(current_actual_upb) AS total_current_upb FROM lm GROUP BY 1),
+lc AS (SELECT month_reporting, count(DISTINCT loan_num) AS total_loans FROM lm GROUP BY 1),
+it AS (SELECT month_reporting, sum(paid_interest) AS total_monthly_interest FROM paid GROUP BY 1),
+ls AS (SELECT month_reporting, sum(actual_loss) AS total_monthly_loss FROM lm
+       WHERE actual_loss IS NOT NULL GROUP BY 1),
+rk AS (SELECT month_reporting, avg(curr_default) AS current_default_rate,
+              avg(ever_bad_one_year_default) AS ever_bad_one_year_default_rate,
+              avg(1.0 / (1.0 + exp(-logit))) AS predicted_ever_bad_one_year_default_rate
+       FROM pred GROUP BY 1),
+months AS (SELECT month_reporting FROM pr UNION SELECT month_reporting FROM lc
+           UNION SELECT month_reporting FROM it UNION SELECT month_reporting FROM ls
+           UNION SELECT month_reporting FROM rk)
+SELECT m.month_reporting, pr.total_current_upb, CAST(lc.total_loans AS BIGINT) AS total_loans,
+       it.total_monthly_interest, ls.total_monthly_loss, rk.current_default_rate,
+       rk.ever_bad_one_year_default_rate, rk.predicted_ever_bad_one_year_default_rate
+FROM months m LEFT JOIN pr USING (month_reporting) LEFT JOIN lc USING (month_reporting)
+  LEFT JOIN it USING (month_reporting) LEFT JOIN ls USING (month_reporting)
+  LEFT JOIN rk USING (month_reporting)
+"""
+
+SCORECARD_CALIBRATION_SQL = _BASE + """
+SELECT band_lower, band_upper, count(*) AS rows, avg(prediction) AS mean_prediction,
+       avg(ever_bad_one_year_default) AS observed_rate
+FROM (SELECT *, CASE WHEN prediction >= 0.2 THEN 0.2 WHEN prediction >= 0.1 THEN 0.1
+                     WHEN prediction >= 0.05 THEN 0.05 WHEN prediction >= 0.02 THEN 0.02
+                     WHEN prediction >= 0.01 THEN 0.01 WHEN prediction >= 0.005 THEN 0.005
+                     ELSE 0.0 END AS band_lower,
+                CASE WHEN prediction >= 0.2 THEN 1.0 WHEN prediction >= 0.1 THEN 0.2
+                     WHEN prediction >= 0.05 THEN 0.1 WHEN prediction >= 0.02 THEN 0.05
+                     WHEN prediction >= 0.01 THEN 0.02 WHEN prediction >= 0.005 THEN 0.01
+                     ELSE 0.005 END AS band_upper
+      FROM (SELECT *, 1.0 / (1.0 + exp(-logit)) AS prediction FROM pred
+            WHERE ever_bad_one_year_default IS NOT NULL))
+GROUP BY 1, 2
+"""
+
+_RELOAD_YEARS = "(SELECT DISTINCT year FROM origination_reload WHERE year IS NOT NULL)"
+
+MISSING_LOANS_SQL = f"""
+SELECT loan_num, year, count(*) AS rows
+FROM origination o
+WHERE year IN {_RELOAD_YEARS}
+  AND NOT EXISTS (SELECT 1 FROM origination_reload r WHERE r.loan_num = o.loan_num)
+GROUP BY 1, 2
+"""
+
+MISSING_LOAN_MONTHS_SQL = f"""
+SELECT loan_num, month_reporting, year, count(*) AS rows
+FROM performance p
+WHERE year IN {_RELOAD_YEARS}
+  AND NOT EXISTS (SELECT 1 FROM performance_reload r
+                  WHERE r.loan_num = p.loan_num AND r.month_reporting = p.month_reporting)
+GROUP BY 1, 2, 3
+"""
+
+AUDIT_EXCEPTIONS_LOANS_SQL = f"""
+SELECT year, CAST(sum(rows) AS BIGINT) AS num_exceptions FROM ({MISSING_LOANS_SQL}) GROUP BY 1
+"""
+
+AUDIT_EXCEPTIONS_LOAN_MONTHS_SQL = f"""
+SELECT year, CAST(sum(rows) AS BIGINT) AS num_exceptions FROM ({MISSING_LOAN_MONTHS_SQL})
+GROUP BY 1
+"""
+
+AUDIT_AND_PUBLISH_SQL = f"""
+SELECT 'loans' AS "check", year, num_exceptions FROM ({AUDIT_EXCEPTIONS_LOANS_SQL})
+UNION ALL
+SELECT 'loan_months' AS "check", year, num_exceptions FROM ({AUDIT_EXCEPTIONS_LOAN_MONTHS_SQL})
+"""
+
+ASSERT_NO_ROWS_SQL = f"""
+SELECT count(*) > 0 AS failed, count(*) AS n_rows FROM ({AUDIT_EXCEPTIONS_LOANS_SQL})
+"""
+
+ASSERT_ALL_TRUE_SQL = f"""
+SELECT count(*) > 0 AND coalesce(bool_and(coalesce(total_current_upb > 0, true)), true) AS passed
+FROM ({MONTHLY_PRINCIPAL_SQL})
+"""
+
+LATEST_LOADED_QUARTER_SQL = """
+SELECT year, quarter FROM origination WHERE year IS NOT NULL AND quarter IS NOT NULL
+ORDER BY year DESC, quarter DESC LIMIT 1
+"""
+
+LATEST_PUBLISHED_QUARTER_SQL = """
+SELECT CAST(substr(t, 1, 4) AS INTEGER) AS year, CAST(substr(t, 6, 1) AS INTEGER) AS quarter
+FROM (SELECT max(t) AS t FROM (
+  SELECT unnest(regexp_extract_all(html, 'download.php\\?f=historical_data_([0-9]{4}Q[0-9])', 1))
+    AS t FROM release_pages WHERE html IS NOT NULL))
+"""
+
+PLAN_BACKFILL_SQL = f"""
+WITH pub AS ({LATEST_PUBLISHED_QUARTER_SQL}),
+     ld AS ({LATEST_LOADED_QUARTER_SQL}),
+     cur AS (SELECT pub.year AS py, pub.quarter AS pq, ld.year AS ly, ld.quarter AS lq
+             FROM pub LEFT JOIN ld ON true)
+SELECT CAST(y AS INTEGER) AS year,
+       CAST(CASE WHEN y = py THEN pq ELSE 4 END AS INTEGER) AS last_quarter
+FROM cur CROSS JOIN range(2015, 10000) r(y)
+WHERE py IS NOT NULL AND pq IS NOT NULL AND y <= py
+  AND (ly IS NULL OR py > ly OR (py = ly AND pq > lq))
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT 'stg_origination' AS table_name, 'loan_num' AS "column", loan_num AS value,
+       count(*) AS rows
+FROM ({STAGED_ORIGINATION_SQL}) WHERE loan_num IS NOT NULL GROUP BY loan_num HAVING count(*) > 1
+"""
+
+CHECK_ODD_SQL = f"""
+SELECT 'stg_origination' AS table_name, 'num_units' AS "column", CAST(num_units AS VARCHAR) AS value,
+       count(*) AS rows
+FROM ({STAGED_ORIGINATION_SQL}) WHERE num_units % 2 = 0 GROUP BY num_units
+"""
+
+CHECK_EVEN_SQL = f"""
+SELECT 'stg_origination' AS table_name, 'loan_term' AS "column", CAST(loan_term AS VARCHAR) AS value,
+       count(*) AS rows
+FROM ({STAGED_ORIGINATION_SQL}) WHERE abs(loan_term % 2) = 1 GROUP BY loan_term
+"""
+
+CHECK_POSITIVE_SQL = f"""
+SELECT 'stg_origination' AS table_name, 'credit_score' AS "column",
+       CAST(credit_score AS VARCHAR) AS value, count(*) AS rows
+FROM ({STAGED_ORIGINATION_SQL}) WHERE credit_score <= 0 GROUP BY credit_score
+UNION ALL
+SELECT 'stg_origination', 'upb', CAST(upb AS VARCHAR), count(*)
+FROM ({STAGED_ORIGINATION_SQL}) WHERE upb <= 0 GROUP BY upb
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT * FROM (
+  SELECT 'stg_performance' AS table_name, 'loan_num' AS "column", CAST(NULL AS VARCHAR) AS value,
+         count_if(loan_num IS NULL) AS rows FROM ({STAGED_PERFORMANCE_SQL})
+  UNION ALL
+  SELECT 'stg_performance', 'month_reporting', NULL, count_if(month_reporting IS NULL)
+  FROM ({STAGED_PERFORMANCE_SQL})
+  UNION ALL
+  SELECT 'stg_origination', 'loan_num', NULL, count_if(loan_num IS NULL)
+  FROM ({STAGED_ORIGINATION_SQL}))
+WHERE rows > 0
+"""
+
+CLEAR_VINTAGE_YEARS_SQL = """
+SELECT year, quarter, count(*) AS rows FROM performance WHERE year NOT IN (2015, 2016) GROUP BY 1, 2
+"""
+
+RELOAD_VINTAGE_QUARTER_SQL = """
+SELECT year, quarter, count(*) AS rows FROM (
+  SELECT year, quarter FROM performance WHERE NOT (year = 2024 AND quarter = 1)
+  UNION ALL
+  SELECT year, quarter FROM performance_reload WHERE year = 2024 AND quarter = 1)
+GROUP BY 1, 2
+"""
+
+PUBLISH_VINTAGE_YEARS_SQL = """
+SELECT year, quarter, count(*) AS rows FROM (
+  SELECT year, quarter FROM performance
+  WHERE year NOT IN (SELECT DISTINCT year FROM performance_reload WHERE year IS NOT NULL)
+  UNION ALL
+  SELECT year, quarter FROM performance_reload WHERE year IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+MATERIALIZE_STAGING_SQL = """
+SELECT 'stg_origination' AS table_name, count(*) AS rows FROM origination
+UNION ALL
+SELECT 'stg_performance', count(*) FROM performance
+"""

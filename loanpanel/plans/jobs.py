@@ -277,3 +277,27 @@ def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def refit_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refit_scorecard(staged_performance(spark, tables_dir),
                            staged_origination(spark, tables_dir))
+
+
+# -- streams -------------------------------------------------------------------
+def stream_release_watch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the release watch over the snapshot's pages as a stream, then report."""
+    from loanpanel.streaming.archive_ingest import stream_table
+    from loanpanel.streaming.release_watch import release_watch_result, start_release_watch
+
+    base = f"{shared_work_dir(spark)}/{Warehouse(spark).database}_watch"
+    query = start_release_watch(stream_table(spark, tables_dir, "release_pages"),
+                                f"{base}/first_pages", f"{base}/checkpoint")
+    query.awaitTermination()
+    return release_watch_result(spark, f"{base}/first_pages")
+
+
+def stream_archive_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the archive stream into fresh audit tables, then report what was loaded."""
+    from loanpanel.streaming.archive_ingest import ingest_state, start_archive_ingest, stream_table
+
+    wh = Warehouse(spark)
+    query = start_archive_ingest(wh, stream_table(spark, tables_dir, "archives"),
+                                 f"{wh.location}_checkpoint")
+    query.awaitTermination()
+    return ingest_state(wh)
