@@ -36,7 +36,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, request, which, report, sql):
     tables_dir = request.getfixturevalue(which)
