@@ -10,10 +10,16 @@ def month_end(yyyymm: Column | str) -> Column:
     """Last day of the month named by the first six characters (``YYYYMM``).
 
     Characters after the sixth are ignored: ``'202402'`` gives 2024-02-29.
-    Text that is not a month gives NULL instead of failing the job.
+    Text that is not a month gives NULL instead of failing the job.  Built
+    from integer parts, which is cheaper per row than a date-pattern parse.
     """
     c = F.col(yyyymm) if isinstance(yyyymm, str) else yyyymm
-    return F.last_day(F.try_to_date(F.substring(c, 1, 6), "yyyyMM"))
+    head = F.substring(c, 1, 6)
+    year = F.substring(head, 1, 4).cast("int")
+    month = F.substring(head, 5, 2).cast("int")
+    valid = head.rlike(r"^[0-9]{6}$")
+    return F.when(valid & (month >= 1) & (month <= 12) & (year >= 1),
+                  F.last_day(F.make_date(year, month, F.lit(1))))
 
 
 def shift_months(d: Column | str, months: int) -> Column:
