@@ -55,10 +55,15 @@ def approx_monthly_loan_count(staged_performance: DataFrame, rsd: float = 0.01)
             .agg(F.approx_count_distinct("loan_num", rsd).cast("double").alias("approx_loans")))
 
 
+def realized_losses(loan_months: DataFrame) -> DataFrame:
+    """Loan-months that carry a recorded loss."""
+    return loan_months.where(F.col("actual_loss").isNotNull())
+
+
 def monthly_loss(staged_performance: DataFrame) -> DataFrame:
     """Realized loss per month; months without any recorded loss are absent."""
     lm = latest_loan_months(staged_performance, ["actual_loss"])
-    return (lm.where(F.col("actual_loss").isNotNull())
+    return (realized_losses(lm)
             .groupBy(MONTH).agg(F.sum("actual_loss").alias("total_monthly_loss")))
 
 

@@ -168,6 +168,16 @@ def score_loan_months(
         "prediction", F.when(F.col("scored"), logistic(F.col("logit")))).drop("__has_loan")
 
 
+def align_predictions(labels: DataFrame, predictions: DataFrame, how: str = "inner") -> DataFrame:
+    """Labels next to predictions of the same loan-month.
+
+    Both sides come from one loan-month panel; :func:`score_loan_months`
+    produces them side by side without this join, which is kept for tables
+    built separately.
+    """
+    return labels.join(predictions, ["loan_num", "month_reporting"], how)
+
+
 def default_features(staged_performance: DataFrame, staged_origination: DataFrame,
                      start: dt.date = SCORING_START) -> DataFrame:
     s = score_loan_months(staged_performance, staged_origination, start=start)

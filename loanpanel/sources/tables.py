@@ -138,12 +138,17 @@ class Warehouse:
                 .agg(F.count(F.lit(1)).alias("rows")))
 
     # -- derived tables ----------------------------------------------------
-    def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                    as_view: bool = False) -> DataFrame:
         """Rebuild a derived table in full and return it read back.
 
         Reading the written table back cuts the lineage, so later steps scan
-        Parquet instead of recomputing the plan.
+        Parquet instead of recomputing the plan.  ``as_view`` registers the
+        plan as a temporary view instead, for steps cheap enough to recompute.
         """
+        if as_view:
+            df.createOrReplaceTempView(name)
+            return self.spark.table(name)
         w = df.write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -105,3 +105,17 @@ def test_ingest_replaces_quarter_and_reruns_cleanly(spark):
     assert once == [(2021, 1, 3, 2)]
     ingest_archives(wh, archives_df(spark, items))
     assert sorted(tuple(r) for r in audit_table_counts(wh).collect()) == once
+
+
+def test_read_layout_files_matches_archive_parse(spark, tmp_path):
+    text = ("  " + PERF_LINE + "\r\n\n" + PERF_LINE.replace("202104", "202105") + "\n").encode()
+    path = tmp_path / "historical_data_time_2021Q1.txt"
+    path.write_bytes(text)
+    from_files = arc.read_layout_files(spark, str(path), "performance").drop("source").collect()
+    df = archives_df(spark, [("x/historical_data_2021Q1.zip",
+                              make_zip({"historical_data_2021Q1.txt": b"",
+                                        "historical_data_time_2021Q1.txt": text}))])
+    from_zip = (arc.parse_lines(arc.read_archive_lines(df), "performance")
+                .drop("archive_id", "year", "quarter", "line_no").collect())
+    assert sorted(map(tuple, from_files)) == sorted(map(tuple, from_zip))
+    assert len(from_files) == 2
