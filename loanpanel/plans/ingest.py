@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from loanpanel.sources.archives import (
     DEFAULT_RUN_DATE,
+    checks_of,
     conform,
-    inspect_archives,
+    lines_of,
     member_check,
     parse_lines,
-    read_archive_lines,
+    unpack_archives,
 )
 from loanpanel.sources.tables import Warehouse, fresh_name
 
@@ -79,11 +80,13 @@ def ingest_archives(wh: Warehouse, archives: DataFrame, run_date: dt.date = DEFA
     """
     wh.ensure_loan_table(orig_table, "origination")
     wh.ensure_loan_table(perf_table, "performance")
-    inspected = wh.materialize(fresh_name("archive_checks"),
-                               member_check(inspect_archives(archives)))
-    lines = read_archive_lines(archives).join(
+    # The archive bytes are read and opened once; checks and lines are both
+    # taken from the written result.
+    unpacked = wh.materialize(fresh_name("archive_unpacked"), unpack_archives(archives),
+                              partition_by=["year", "quarter"])
+    inspected = member_check(checks_of(archives, unpacked))
+    lines = lines_of(unpacked).join(
         inspected.where(F.col("reason").isNull()).select("archive_id"), "archive_id", "left_semi")
-    lines = wh.materialize(fresh_name("archive_lines"), lines, partition_by=["year", "quarter"])
     # One row per vintage quarter of the release: a few dozen values.
     quarters = [(r["year"], r["quarter"], r["archive_id"])
                 for r in winning_archives(inspected).orderBy("year", "quarter").collect()]
