@@ -142,6 +142,28 @@ def servicer_delinquency(staged_performance: DataFrame, staged_origination: Data
             .withColumn("rate", F.col("delinquent_loans") / F.col("loans")))
 
 
+def monthly_prepayment_rate(staged_performance: DataFrame) -> DataFrame:
+    """Voluntary prepayment speed per reporting month.
+
+    For each loan-month with a previous report, the previous balance is the
+    loan's outstanding principal going into the month.  A loan paid off in
+    full (zero-balance code '01') prepays that whole balance.  The single
+    monthly mortality is prepaid principal over the previous balances of all
+    loans reported in the month; CPR annualizes it as ``1 - (1 - SMM)^12``.
+    One per-loan window and one partially aggregated grouping by month.
+    """
+    lm = latest_loan_months(staged_performance, ["current_actual_upb", "zero_balance_code"])
+    prior = F.lag("current_actual_upb").over(loan_window())
+    rows = lm.withColumn("prior_upb", prior).where(F.col("prior_upb").isNotNull())
+    paid_off = F.col("zero_balance_code") == PAID_OFF_CODE
+    out = rows.groupBy(MONTH).agg(
+        F.sum(F.when(paid_off, F.col("prior_upb")).otherwise(F.lit(0.0))).alias("prepaid_upb"),
+        F.sum("prior_upb").alias("prior_upb"))
+    smm = F.when(F.col("prior_upb") > 0, F.col("prepaid_upb") / F.col("prior_upb"))
+    return out.withColumn("smm", smm).withColumn(
+        "cpr", F.lit(1.0) - F.pow(F.lit(1.0) - F.col("smm"), F.lit(12.0)))
+
+
 def scheduled_payments(staged_origination: DataFrame) -> DataFrame:
     """Each loan's level monthly principal-and-interest payment."""
     loans = latest_loans(staged_origination, ["upb", "int_rate", "loan_term"])

@@ -11,9 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpanel.operators.interest import paid_interest
-from loanpanel.operators.scoring import score_loan_months
-from loanpanel.operators.versions import latest_loan_months
+from loanpanel.operators.interest import (
+    interest_from_loan_months,
+    largest_status,
+    paid_interest,
+)
+from loanpanel.operators.labels import latest_month
+from loanpanel.operators.scoring import (
+    LOAN_ATTRIBUTES,
+    score_from_loan_months,
+    score_loan_months,
+)
+from loanpanel.operators.versions import latest_loan_months, latest_loans
 
 MONTH = "month_reporting"
 
@@ -84,7 +93,11 @@ def portfolio_risk(staged_performance: DataFrame, staged_origination: DataFrame,
     every loan-month and keeps the other two rates on scored rows (NULL in
     months without any).
     """
-    s = score_loan_months(staged_performance, staged_origination)
+    return risk_rates(score_loan_months(staged_performance, staged_origination), population)
+
+
+def risk_rates(s: DataFrame, population: str = "scored") -> DataFrame:
+    """The three monthly rates from scored loan-months (see :func:`portfolio_risk`)."""
     if population == "scored":
         s = s.where("scored")
         ever_bad = F.col("ever_bad_one_year_default")
@@ -100,13 +113,24 @@ def portfolio_risk(staged_performance: DataFrame, staged_origination: DataFrame,
 
 
 def metric_tables(staged_performance: DataFrame, staged_origination: DataFrame) -> dict[str, DataFrame]:
-    """The five metric tables by name."""
+    """The five metric tables by name.
+
+    All five read one version pick of the panel (every column kept), so a
+    plan that computes several of them shuffles the panel once for it and
+    reuses that exchange.
+    """
+    lm = latest_loan_months(staged_performance)
+    scored = score_from_loan_months(lm, latest_month(staged_performance),
+                                    latest_loans(staged_origination, LOAN_ATTRIBUTES))
+    paid = interest_from_loan_months(lm, largest_status(staged_performance))
     return {
-        "m_principal": monthly_principal(staged_performance),
-        "m_loans_number": monthly_loan_count(staged_performance),
-        "m_loss": monthly_loss(staged_performance),
-        "m_interest": monthly_interest_paid(staged_performance),
-        "m_portfolio_risk": portfolio_risk(staged_performance, staged_origination),
+        "m_principal": lm.groupBy(MONTH).agg(F.sum("current_actual_upb").alias("total_current_upb")),
+        "m_loans_number": lm.groupBy(MONTH).agg(F.count("loan_num").alias("total_loans")),
+        "m_loss": realized_losses(lm).groupBy(MONTH).agg(
+            F.sum("actual_loss").alias("total_monthly_loss")),
+        "m_interest": paid.groupBy(MONTH).agg(
+            F.sum("paid_interest").alias("total_monthly_interest")).orderBy(MONTH),
+        "m_portfolio_risk": risk_rates(scored),
     }
 
 

@@ -476,3 +476,17 @@ SELECT 'stg_origination' AS table_name, count(*) AS rows FROM origination
 UNION ALL
 SELECT 'stg_performance', count(*) FROM performance
 """
+
+MONTHLY_PREPAYMENT_RATE_SQL = _BASE + """
+SELECT month_reporting, prepaid_upb, prior_upb,
+       CASE WHEN prior_upb > 0 THEN prepaid_upb / prior_upb END AS smm,
+       1.0 - pow(1.0 - CASE WHEN prior_upb > 0 THEN prepaid_upb / prior_upb END, 12.0) AS cpr
+FROM (
+  SELECT month_reporting,
+         sum(CASE WHEN zero_balance_code = '01' THEN prior ELSE 0.0 END) AS prepaid_upb,
+         sum(prior) AS prior_upb
+  FROM (SELECT *, lag(current_actual_upb) OVER (PARTITION BY loan_num ORDER BY month_reporting)
+                    AS prior FROM lm)
+  WHERE prior IS NOT NULL
+  GROUP BY 1)
+"""

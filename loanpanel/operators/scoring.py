@@ -157,8 +157,16 @@ def score_loan_months(
     once after the version pick.
     """
     lm = latest_loan_months(staged_performance, LOAN_MONTH_INPUTS)
-    labelled = label_defaults(lm, latest_month(staged_performance))
-    loans = latest_loans(staged_origination, LOAN_ATTRIBUTES).withColumn("__has_loan", F.lit(True))
+    return score_from_loan_months(lm, latest_month(staged_performance),
+                                  latest_loans(staged_origination, LOAN_ATTRIBUTES), card, start)
+
+
+def score_from_loan_months(lm: DataFrame, latest: Column, loans: DataFrame,
+                           card: Scorecard = DEFAULT_SCORECARD,
+                           start: dt.date = SCORING_START) -> DataFrame:
+    """:func:`score_loan_months` over one row per loan-month and one per loan."""
+    labelled = label_defaults(lm, latest)
+    loans = loans.select("loan_num", *LOAN_ATTRIBUTES).withColumn("__has_loan", F.lit(True))
     joined = labelled.join(loans, "loan_num", "left")
     joined = joined.withColumn(
         "scored", scoring_population(joined, start) & F.col("__has_loan").isNotNull())

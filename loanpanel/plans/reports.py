@@ -128,3 +128,7 @@ def orphan_performance_loans_report(spark: SparkSession, tables_dir: str) -> Dat
 
 def loan_month_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.loan_month_duplicates(read_table(spark, tables_dir, "performance"))
+
+
+def monthly_prepayment_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_prepayment_rate(staged_performance(spark, tables_dir))
