@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.operators.scoring import DEFAULT_SCORECARD, Scorecard, score_loan_months
+from loanpanel.sources.tables import shared_work_dir
 
 
 def term_indicators(scored: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
@@ -35,10 +36,13 @@ def pattern_counts(indicators: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -
 
 
 def fit_weights(spark: SparkSession, counts: DataFrame, card: Scorecard = DEFAULT_SCORECARD,
-                max_iter: int = 500, tol: float = 1e-12) -> DataFrame:
+                max_iter: int = 200, tol: float = 1e-9) -> DataFrame:
     """``(term, weight)``: the intercept and one weight per term."""
     names = [t.name for t in card.terms]
-    data = VectorAssembler(inputCols=names, outputCol="features").transform(counts)
+    # The reduced table is small and read once per optimizer step; checkpoint
+    # it to the shared folder so each step reads it instead of the panel.
+    shared_work_dir(spark)
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(counts).checkpoint()
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                                standardization=False, maxIter=max_iter, tol=tol).fit(data)

@@ -100,3 +100,26 @@ def test_gradual_slips_that_cure_pay_everything(spark, steps):
         "month_reporting", F.last_day(F.to_date("month_reporting", "yyyyMM")))
     got = paid_interest(df).agg(F.sum("interest_due"), F.sum("paid_interest")).first()
     assert abs(got[0] - got[1]) < 1e-6
+
+
+def test_hot_key_with_many_copies(spark):
+    # One loan-month repeated 30,000 times with conflicting balances, next to ordinary rows.
+    ddl = ("loan_num string, month_reporting string, current_actual_upb double, "
+           "current_delinquency_status string, zero_balance_code string, date date")
+    hot = spark.range(30000).select(
+        F.lit("HOT").alias("loan_num"), F.lit("202401").alias("month_reporting"),
+        (F.col("id") % 997).cast("double").alias("current_actual_upb"),
+        F.when(F.col("id") % 2 == 0, F.lit("0")).otherwise(F.lit("3")).alias(
+            "current_delinquency_status"),
+        F.lit(None).cast("string").alias("zero_balance_code"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 5).cast("int")).alias("date"))
+    other = spark.createDataFrame(
+        [("HOT", "202402", 10.0, "0", None, dt.date(2024, 3, 1)),
+         ("B", "202401", 5.0, "1", None, dt.date(2024, 2, 1))], ddl)
+    df = hot.unionByName(other).repartition(8)
+    got = {(r[0], r[1]): r[2:] for r in latest_versions(
+        df, ["loan_num", "month_reporting"], ["current_actual_upb",
+                                              "current_delinquency_status"]).collect()}
+    assert got[("HOT", "202401")] == (996.0, "3")
+    assert got[("HOT", "202402")] == (10.0, "0") and got[("B", "202401")] == (5.0, "1")
+    assert len(got) == 3
