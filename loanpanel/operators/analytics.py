@@ -9,7 +9,7 @@ a vintage) are summed with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpanel.functions.codes import (
@@ -164,6 +164,30 @@ def monthly_prepayment_rate(staged_performance: DataFrame) -> DataFrame:
         "cpr", F.lit(1.0) - F.pow(F.lit(1.0) - F.col("smm"), F.lit(12.0)))
 
 
+def vintage_status_mix(staged_performance: DataFrame) -> DataFrame:
+    """Per vintage quarter and loan age: loans in each state and their share.
+
+    A loan-month's state is 'paid_off' for zero-balance code '01',
+    'defaulted' for a default code, else its delinquency bucket (current, 30,
+    60, 90+, reo, unknown).  ``loan_age`` is the reported age in months.
+    The share is of the loans that vintage reports at that age.  The
+    grouping is small (vintage by age by state) and summed map-side; the
+    share takes a window over it, partitioned by vintage and age.
+    """
+    lm = latest_loan_months(staged_performance, ["current_delinquency_status", "loan_age",
+                                                 "zero_balance_code", "year", "quarter"])
+    code = F.col("zero_balance_code")
+    state = (F.when(code == PAID_OFF_CODE, F.lit("paid_off"))
+             .when(code.isin(DEFAULT_ZERO_BALANCE_CODES), F.lit("defaulted"))
+             .otherwise(delinquency_bucket("current_delinquency_status")))
+    counts = (lm.select("year", "quarter", F.col("loan_age").cast("int").alias("loan_age"),
+                        state.alias("state"))
+              .groupBy("year", "quarter", "loan_age", "state")
+              .agg(F.count(F.lit(1)).alias("loans")))
+    cohort = Window.partitionBy("year", "quarter", "loan_age")
+    return counts.withColumn("share", F.col("loans") / F.sum("loans").over(cohort))
+
+
 def scheduled_payments(staged_origination: DataFrame) -> DataFrame:
     """Each loan's level monthly principal-and-interest payment."""
     loans = latest_loans(staged_origination, ["upb", "int_rate", "loan_term"])

@@ -490,3 +490,21 @@ FROM (
   WHERE prior IS NOT NULL
   GROUP BY 1)
 """
+
+VINTAGE_STATUS_MIX_SQL = _BASE + """
+SELECT year, quarter, loan_age, state, loans,
+       loans / sum(loans) OVER (PARTITION BY year, quarter, loan_age) AS share
+FROM (
+  SELECT year, quarter, CAST(trunc(loan_age) AS INTEGER) AS loan_age,
+         CASE WHEN zero_balance_code = '01' THEN 'paid_off'
+              WHEN zero_balance_code IN ('02', '03', '09', '15') THEN 'defaulted'
+              WHEN current_delinquency_status = 'RA' THEN 'reo'
+              WHEN NOT coalesce(regexp_full_match(current_delinquency_status, '[0-9]+'), false)
+                THEN 'unknown'
+              WHEN CAST(current_delinquency_status AS DECIMAL(38, 0)) = 0 THEN 'current'
+              WHEN CAST(current_delinquency_status AS DECIMAL(38, 0)) = 1 THEN '30'
+              WHEN CAST(current_delinquency_status AS DECIMAL(38, 0)) = 2 THEN '60'
+              ELSE '90+' END AS state,
+         count(*) AS loans
+  FROM lm GROUP BY 1, 2, 3, 4)
+"""

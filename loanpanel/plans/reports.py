@@ -132,3 +132,7 @@ def loan_month_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def monthly_prepayment_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_prepayment_rate(staged_performance(spark, tables_dir))
+
+
+def vintage_status_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.vintage_status_mix(staged_performance(spark, tables_dir))

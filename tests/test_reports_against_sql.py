@@ -32,6 +32,7 @@ CASES = [
     (reports.loan_month_duplicates_report, ref.LOAN_MONTH_DUPLICATES_SQL),
     (reports.vintage_default_summary_report, ref.VINTAGE_DEFAULT_SUMMARY_SQL),
     (reports.monthly_prepayment_rate_report, ref.MONTHLY_PREPAYMENT_RATE_SQL),
+    (reports.vintage_status_mix_report, ref.VINTAGE_STATUS_MIX_SQL),
     (reports.stage_origination_report, ref.STAGED_ORIGINATION_SQL),
     (reports.stage_performance_report, ref.STAGED_PERFORMANCE_SQL),
 ]
