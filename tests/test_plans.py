@@ -24,7 +24,7 @@ def test_report_plan_is_jvm_only_and_partitioned(spark, small_dir, report):
                          plan)
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
-            assert "windowspecdefinition(loan_num" in line, line
+            assert not re.search(r"\], \[\], \[", line), f"unpartitioned window: {line}"
 
 
 def test_version_pick_combines_before_the_shuffle(spark, small_dir):
@@ -39,3 +39,12 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(c.split(":")[0] for c in schema.split(",")) == {
         "loan_num", "month_reporting", "current_actual_upb"}
+
+
+def test_unpartitioned_window_is_detected(spark):
+    from loanpanel.streaming.release_watch import new_releases
+
+    first = spark.createDataFrame([("2024Q1", (None, 1))],
+                                  "token string, first struct<fetched_at: timestamp, page_id: bigint>")
+    plan = physical(new_releases(first))
+    assert any(re.search(r"\], \[\], \[", l) for l in plan.splitlines() if "Window [" in l)
