@@ -10,6 +10,9 @@ from loanpanel.operators.versions import latest_loan_months
 from loanpanel.plans import reports
 from loanpanel.sources.snapshot import staged_performance
 
+# A window spec whose first argument is an ordering or a frame has no partitioning.
+UNPARTITIONED = re.compile(r"windowspecdefinition\((?:[^,()]*? (?:ASC|DESC)\b|specifiedwindowframe)")
+
 REPORTS = [getattr(reports, n) for n in dir(reports) if n.endswith("_report")]
 
 
@@ -23,8 +26,7 @@ def test_report_plan_is_jvm_only_and_partitioned(spark, small_dir, report):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPandas|FlatMapGroupsInPandas",
                          plan)
     for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line):
-            assert not re.search(r"\], \[\], \[", line), f"unpartitioned window: {line}"
+        assert not UNPARTITIONED.search(line), f"unpartitioned window: {line}"
 
 
 def test_version_pick_combines_before_the_shuffle(spark, small_dir):
@@ -47,4 +49,4 @@ def test_unpartitioned_window_is_detected(spark):
     first = spark.createDataFrame([("2024Q1", (None, 1))],
                                   "token string, first struct<fetched_at: timestamp, page_id: bigint>")
     plan = physical(new_releases(first))
-    assert any(re.search(r"\], \[\], \[", l) for l in plan.splitlines() if "Window [" in l)
+    assert UNPARTITIONED.search(plan)
