@@ -166,15 +166,18 @@ def conform_origination_job(spark: SparkSession, tables_dir: str,
 
 
 # -- tables --------------------------------------------------------------------
+# Warehouse tables loaded from a snapshot: (table, kind, snapshot table).
+PUBLISHED_TABLES = [("origination", "origination", "origination"),
+                    ("performance", "performance", "performance")]
+RELOAD_TABLES = [("audit_origination", "origination", "origination_reload"),
+                 ("audit_performance", "performance", "performance_reload")]
+
+
 def published_warehouse(spark: SparkSession, tables_dir: str,
                         with_reload: bool = False) -> Warehouse:
     """A fresh warehouse holding the snapshot's published tables (and reloads)."""
     wh = Warehouse(spark)
-    names = [("origination", "origination"), ("performance", "performance")]
-    if with_reload:
-        names += [("audit_origination", "origination"), ("audit_performance", "performance")]
-    for name, kind in names:
-        source = name.replace("audit_", "") + ("_reload" if name.startswith("audit_") else "")
+    for name, kind, source in PUBLISHED_TABLES + (RELOAD_TABLES if with_reload else []):
         wh.load_snapshot(name, kind, read_table(spark, tables_dir, source))
     return wh
 
