@@ -508,3 +508,141 @@ FROM (
          count(*) AS loans
   FROM lm GROUP BY 1, 2, 3, 4)
 """
+
+_METRICS = _BASE + """,
+m_principal AS (SELECT month_reporting, sum(current_actual_upb) AS total_current_upb
+                FROM lm GROUP BY 1),
+m_loans_number AS (SELECT month_reporting, count(DISTINCT loan_num) AS total_loans
+                   FROM lm GROUP BY 1),
+m_interest AS (SELECT month_reporting, sum(paid_interest) AS total_monthly_interest
+               FROM paid GROUP BY 1),
+m_loss AS (SELECT month_reporting, sum(actual_loss) AS total_monthly_loss FROM lm
+           WHERE actual_loss IS NOT NULL GROUP BY 1),
+predictions AS (SELECT loan_num, month_reporting, 1.0 / (1.0 + exp(-logit)) AS prediction,
+                       curr_default, ever_bad_one_year_default FROM pred),
+m_portfolio_risk AS (
+  SELECT month_reporting, avg(curr_default) AS current_default_rate,
+         avg(ever_bad_one_year_default) AS ever_bad_one_year_default_rate,
+         avg(prediction) AS predicted_ever_bad_one_year_default_rate
+  FROM predictions GROUP BY 1)
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = _BASE + """
+SELECT 'actual_defaults' AS table_name, 'curr_default' AS "column",
+       CAST(curr_default AS VARCHAR) AS value, count(*) AS rows
+FROM lab WHERE curr_default NOT IN (0, 1) GROUP BY curr_default
+"""
+
+CHECK_ACCEPTED_VALUES_WITH_NULL_SQL = _BASE + """
+SELECT 'actual_defaults' AS table_name, 'ever_bad_one_year_default' AS "column",
+       CAST(ever_bad_one_year_default AS VARCHAR) AS value, count(*) AS rows
+FROM lab WHERE ever_bad_one_year_default IS NOT NULL AND ever_bad_one_year_default NOT IN (0, 1)
+GROUP BY ever_bad_one_year_default
+"""
+
+CHECK_NOT_NEGATIVE_SQL = f"""
+SELECT 'stg_origination' AS table_name, 'int_rate' AS "column", CAST(int_rate AS VARCHAR) AS value,
+       count(*) AS rows
+FROM ({STAGED_ORIGINATION_SQL}) WHERE int_rate < 0 GROUP BY int_rate
+"""
+
+CHECK_NEGATIVE_OR_ZERO_SQL = _METRICS + """
+SELECT 'm_loss' AS table_name, 'total_monthly_loss' AS "column",
+       CAST(total_monthly_loss AS VARCHAR) AS value, count(*) AS rows
+FROM m_loss WHERE total_monthly_loss > 0 GROUP BY total_monthly_loss
+"""
+
+CHECK_VALID_PROBABILITY_SQL = _METRICS + """
+SELECT 'predictions' AS table_name, 'prediction' AS "column", CAST(prediction AS VARCHAR) AS value,
+       count(*) AS rows
+FROM predictions WHERE prediction < 0 OR prediction > 1 GROUP BY prediction
+"""
+
+BUILD_METRICS_SQL = _METRICS + """
+SELECT 'total_current_upb' AS metric, month_reporting, CAST(total_current_upb AS DOUBLE) AS value
+FROM m_principal
+UNION ALL SELECT 'total_loans', month_reporting, CAST(total_loans AS DOUBLE) FROM m_loans_number
+UNION ALL SELECT 'total_monthly_loss', month_reporting, total_monthly_loss FROM m_loss
+UNION ALL SELECT 'total_monthly_interest', month_reporting, total_monthly_interest FROM m_interest
+UNION ALL SELECT 'current_default_rate', month_reporting, current_default_rate
+          FROM m_portfolio_risk
+UNION ALL SELECT 'ever_bad_one_year_default_rate', month_reporting, ever_bad_one_year_default_rate
+          FROM m_portfolio_risk
+UNION ALL SELECT 'predicted_ever_bad_one_year_default_rate', month_reporting,
+                 predicted_ever_bad_one_year_default_rate FROM m_portfolio_risk
+"""
+
+EXPORT_METRICS_SQL = _METRICS + """
+SELECT 'm_principal' AS table_name, (SELECT count(*) FROM m_principal) AS rows,
+       'month_reporting,total_current_upb' AS column_names
+UNION ALL SELECT 'm_loans_number', (SELECT count(*) FROM m_loans_number),
+                 'month_reporting,total_loans'
+UNION ALL SELECT 'm_loss', (SELECT count(*) FROM m_loss), 'month_reporting,total_monthly_loss'
+UNION ALL SELECT 'm_interest', (SELECT count(*) FROM m_interest),
+                 'month_reporting,total_monthly_interest'
+UNION ALL SELECT 'm_portfolio_risk', (SELECT count(*) FROM m_portfolio_risk),
+                 'month_reporting,current_default_rate,ever_bad_one_year_default_rate,'
+                 || 'predicted_ever_bad_one_year_default_rate'
+"""
+
+RUN_DECLARED_CHECKS_SQL = _METRICS + """
+SELECT * FROM (
+  SELECT 'stg_origination' AS table_name, 'loan_num' AS "column", 'unique' AS "check",
+         (SELECT count(*) FROM (SELECT loan_num FROM so WHERE loan_num IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_origination', 'loan_num', 'not_null', count_if(loan_num IS NULL) FROM so
+  UNION ALL SELECT 'stg_origination', 'int_rate', 'not_negative', count_if(int_rate < 0) FROM so
+  UNION ALL SELECT 'stg_origination', 'credit_score', 'positive', count_if(credit_score <= 0) FROM so
+  UNION ALL SELECT 'stg_origination', 'upb', 'positive', count_if(upb <= 0) FROM so
+  UNION ALL SELECT 'stg_performance', 'loan_num', 'not_null', count_if(loan_num IS NULL) FROM sp
+  UNION ALL SELECT 'stg_performance', 'month_reporting', 'not_null',
+                   count_if(month_reporting IS NULL) FROM sp
+  UNION ALL SELECT 'actual_defaults', 'loan_num', 'not_null', count_if(loan_num IS NULL) FROM lab
+  UNION ALL SELECT 'actual_defaults', 'curr_default', 'accepted_values',
+                   count_if(curr_default NOT IN (0, 1)) FROM lab
+  UNION ALL SELECT 'actual_defaults', 'ever_bad_one_year_default', 'accepted_values_with_null',
+                   count_if(ever_bad_one_year_default NOT IN (0, 1)) FROM lab
+  UNION ALL SELECT 'predictions', 'loan_num', 'not_null', count_if(loan_num IS NULL) FROM predictions
+  UNION ALL SELECT 'predictions', 'prediction', 'not_null', count_if(prediction IS NULL)
+            FROM predictions
+  UNION ALL SELECT 'predictions', 'prediction', 'valid_probability',
+                   count_if(prediction < 0 OR prediction > 1) FROM predictions
+  UNION ALL SELECT 'm_principal', 'month_reporting', 'not_null', count_if(month_reporting IS NULL)
+            FROM m_principal
+  UNION ALL SELECT 'm_principal', 'total_current_upb', 'not_null',
+                   count_if(total_current_upb IS NULL) FROM m_principal
+  UNION ALL SELECT 'm_principal', 'total_current_upb', 'positive', count_if(total_current_upb <= 0)
+            FROM m_principal
+  UNION ALL SELECT 'm_loans_number', 'month_reporting', 'not_null',
+                   count_if(month_reporting IS NULL) FROM m_loans_number
+  UNION ALL SELECT 'm_loans_number', 'total_loans', 'not_null', count_if(total_loans IS NULL)
+            FROM m_loans_number
+  UNION ALL SELECT 'm_loans_number', 'total_loans', 'positive', count_if(total_loans <= 0)
+            FROM m_loans_number
+  UNION ALL SELECT 'm_interest', 'month_reporting', 'not_null', count_if(month_reporting IS NULL)
+            FROM m_interest
+  UNION ALL SELECT 'm_interest', 'total_monthly_interest', 'not_null',
+                   count_if(total_monthly_interest IS NULL) FROM m_interest
+  UNION ALL SELECT 'm_interest', 'total_monthly_interest', 'not_negative',
+                   count_if(total_monthly_interest < 0) FROM m_interest
+  UNION ALL SELECT 'm_loss', 'month_reporting', 'not_null', count_if(month_reporting IS NULL)
+            FROM m_loss
+  UNION ALL SELECT 'm_loss', 'total_monthly_loss', 'not_null', count_if(total_monthly_loss IS NULL)
+            FROM m_loss
+  UNION ALL SELECT 'm_loss', 'total_monthly_loss', 'negative_or_zero',
+                   count_if(total_monthly_loss > 0) FROM m_loss
+  UNION ALL SELECT 'm_portfolio_risk', 'current_default_rate', 'valid_probability',
+                   count_if(current_default_rate < 0 OR current_default_rate > 1)
+            FROM m_portfolio_risk
+  UNION ALL SELECT 'm_portfolio_risk', 'ever_bad_one_year_default_rate', 'valid_probability',
+                   count_if(ever_bad_one_year_default_rate < 0
+                            OR ever_bad_one_year_default_rate > 1) FROM m_portfolio_risk
+  UNION ALL SELECT 'm_portfolio_risk', 'predicted_ever_bad_one_year_default_rate',
+                   'valid_probability',
+                   count_if(predicted_ever_bad_one_year_default_rate < 0
+                            OR predicted_ever_bad_one_year_default_rate > 1) FROM m_portfolio_risk
+  UNION ALL SELECT 'm_portfolio_risk', 'current_default_rate', 'not_null',
+                   count_if(current_default_rate IS NULL) FROM m_portfolio_risk
+  UNION ALL SELECT 'm_portfolio_risk', 'predicted_ever_bad_one_year_default_rate', 'not_null',
+                   count_if(predicted_ever_bad_one_year_default_rate IS NULL) FROM m_portfolio_risk)
+"""

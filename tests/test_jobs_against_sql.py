@@ -30,6 +30,14 @@ CASES = [
     (jobs.reload_vintage_quarter_job, ref.RELOAD_VINTAGE_QUARTER_SQL),
     (jobs.publish_vintage_years_job, ref.PUBLISH_VINTAGE_YEARS_SQL),
     (jobs.materialize_staging_job, ref.MATERIALIZE_STAGING_SQL),
+    (jobs.check_accepted_values_job, ref.CHECK_ACCEPTED_VALUES_SQL),
+    (jobs.check_accepted_values_with_null_job, ref.CHECK_ACCEPTED_VALUES_WITH_NULL_SQL),
+    (jobs.check_not_negative_job, ref.CHECK_NOT_NEGATIVE_SQL),
+    (jobs.check_negative_or_zero_job, ref.CHECK_NEGATIVE_OR_ZERO_SQL),
+    (jobs.check_valid_probability_job, ref.CHECK_VALID_PROBABILITY_SQL),
+    (jobs.build_metrics_job, ref.BUILD_METRICS_SQL),
+    (jobs.export_metrics_job, ref.EXPORT_METRICS_SQL),
+    (jobs.run_declared_checks_job, ref.RUN_DECLARED_CHECKS_SQL),
 ]
 
 
