@@ -198,14 +198,15 @@ def scheduled_payments(staged_origination: DataFrame) -> DataFrame:
 def orphan_performance_loans(raw_performance: DataFrame, raw_origination: DataFrame) -> DataFrame:
     """Loans with performance rows but no origination row.
 
-    Performance is first reduced to one row per loan (partial aggregation),
-    so the anti-join shuffles one row per loan, not the panel.
+    Performance is first reduced to one row per loan and origination to its
+    distinct loan numbers, both with partial aggregation, so the anti-join
+    shuffles one row per loan on each side, not the panel or its copies.
     """
     per_loan = (raw_performance.groupBy("loan_num")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.min(MONTH).alias("first_month"),
                      F.max(MONTH).alias("last_month")))
-    return per_loan.join(raw_origination.select("loan_num"), "loan_num", "left_anti")
+    return per_loan.join(raw_origination.select("loan_num").distinct(), "loan_num", "left_anti")
 
 
 def loan_month_duplicates(raw_performance: DataFrame) -> DataFrame:

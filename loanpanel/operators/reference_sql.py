@@ -646,3 +646,21 @@ SELECT * FROM (
   UNION ALL SELECT 'm_portfolio_risk', 'predicted_ever_bad_one_year_default_rate', 'not_null',
                    count_if(predicted_ever_bad_one_year_default_rate IS NULL) FROM m_portfolio_risk)
 """
+
+STREAM_RELEASE_WATCH_SQL = """
+WITH pages AS (
+  SELECT page_id, fetched_at,
+         list_max(regexp_extract_all(html, 'download.php\\?f=historical_data_([0-9]{4}Q[0-9])', 1))
+           AS token
+  FROM release_pages WHERE html IS NOT NULL),
+firsts AS (
+  SELECT token, fetched_at, page_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at, page_id) AS rn
+    FROM pages WHERE token IS NOT NULL) WHERE rn = 1)
+SELECT CAST(substr(token, 1, 4) AS INTEGER) AS year, CAST(substr(token, 6, 1) AS INTEGER) AS quarter,
+       fetched_at AS first_seen_at, page_id
+FROM firsts a
+WHERE NOT EXISTS (SELECT 1 FROM firsts b WHERE b.token > a.token
+                  AND (b.fetched_at < a.fetched_at
+                       OR (b.fetched_at = a.fetched_at AND b.page_id < a.page_id)))
+"""

@@ -38,6 +38,7 @@ CASES = [
     (jobs.build_metrics_job, ref.BUILD_METRICS_SQL),
     (jobs.export_metrics_job, ref.EXPORT_METRICS_SQL),
     (jobs.run_declared_checks_job, ref.RUN_DECLARED_CHECKS_SQL),
+    (jobs.stream_release_watch_job, ref.STREAM_RELEASE_WATCH_SQL),
 ]
 
 
