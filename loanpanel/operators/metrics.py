@@ -135,13 +135,16 @@ def metric_tables(staged_performance: DataFrame, staged_origination: DataFrame)
 
 
 def metrics_long(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack metric tables into ``(metric, month_reporting, value double)``."""
+    """Stack metric tables into ``(metric, month_reporting, value double)``.
+
+    Each table is read once: its value columns become rows with ``explode``.
+    """
     parts = []
     for name, cols in METRIC_TABLES.items():
-        t = tables[name]
-        for c in cols:
-            parts.append(t.select(F.lit(c).alias("metric"), F.col(MONTH),
-                                  F.col(c).cast("double").alias("value")))
+        entries = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                            for c in cols])
+        parts.append(tables[name].select(F.col(MONTH), F.explode(entries).alias("e"))
+                     .select("e.metric", MONTH, "e.value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
