@@ -658,7 +658,7 @@ firsts AS (
     SELECT *, row_number() OVER (PARTITION BY token ORDER BY fetched_at, page_id) AS rn
     FROM pages WHERE token IS NOT NULL) WHERE rn = 1)
 SELECT CAST(substr(token, 1, 4) AS INTEGER) AS year, CAST(substr(token, 6, 1) AS INTEGER) AS quarter,
-       fetched_at AS first_seen_at, page_id
+       timezone('UTC', fetched_at) AS first_seen_at, page_id
 FROM firsts a
 WHERE NOT EXISTS (SELECT 1 FROM firsts b WHERE b.token > a.token
                   AND (b.fetched_at < a.fetched_at
