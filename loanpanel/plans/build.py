@@ -1,13 +1,14 @@
 """Build the staged, label, prediction and metric tables, then check them.
 
 The raw published tables are staged once and written as tables bucketed by
-``loan_num``.  Every downstream step groups or windows by loan, and the
-buckets already hash rows by ``loan_num``: the version pick, the per-loan
-windows and the join to origination then run without shuffling the panel
-again.  Label and prediction tables come from one pass over the panel, and
-all tables are rebuilt in full on every run.  The thirty declared checks
-then run over the written tables, and their failures are reported, never
-dropped.
+``loan_num``.  The version pick (one row per loan-month) then runs once on
+the bucketed table, with no shuffle, and is written bucketed too as
+``loan_months``.  Labels, predictions, paid interest and every monthly
+metric read that one table: the per-loan windows and the join to
+origination need no shuffle of the panel, and the version pick is not
+repeated per metric.  All tables are rebuilt in full on every run.  The
+thirty declared checks then run over the written tables, and their failures
+are reported, never dropped.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanpanel.operators import metrics
-from loanpanel.operators.interest import largest_status
+from loanpanel.operators.interest import interest_from_loan_months, largest_status
+from loanpanel.operators.labels import latest_month
 from loanpanel.operators.quality import DECLARED_CHECKS, run_checks
-from loanpanel.operators.scoring import score_loan_months
+from loanpanel.operators.scoring import LOAN_ATTRIBUTES, score_from_loan_months
 from loanpanel.operators.staging import stage_origination, stage_performance
+from loanpanel.operators.versions import latest_loan_months, latest_loans
 from loanpanel.sources.tables import Warehouse
 
 
@@ -53,11 +56,20 @@ def write_staged(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
     return out[0], out[1]
 
 
+def write_bucketed(wh: Warehouse, name: str, df: DataFrame, buckets: int) -> DataFrame:
+    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, "loan_num")
+     .saveAsTable(wh.qualified(name)))
+    return wh.spark.table(wh.qualified(name))
+
+
 def build_metrics(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
                   buckets: int | None = None) -> BuildResult:
     """Raw published tables to the five checked metric tables."""
-    stg_orig, stg_perf = write_staged(wh, raw_orig, raw_perf, buckets)
-    scored = score_loan_months(stg_perf, stg_orig).select(
+    n = _buckets(wh, buckets)
+    stg_orig, stg_perf = write_staged(wh, raw_orig, raw_perf, n)
+    lm = write_bucketed(wh, "loan_months", latest_loan_months(stg_perf), n)
+    loans = write_bucketed(wh, "loans", latest_loans(stg_orig, LOAN_ATTRIBUTES), n)
+    scored = score_from_loan_months(lm, latest_month(stg_perf), loans).select(
         "loan_num", "month_reporting", "curr_default", "ever_bad_one_year_default", "scored",
         "prediction")
     scored = wh.materialize("loan_month_scores", scored)
@@ -65,21 +77,19 @@ def build_metrics(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
         "loan_num", "month_reporting", "curr_default", "ever_bad_one_year_default"))
     predictions = wh.materialize("predictions", scored.where("scored").select(
         "loan_num", "month_reporting", "prediction"))
-    risk = scored.where("scored").groupBy("month_reporting").agg(
-        F.avg("curr_default").alias("current_default_rate"),
-        F.avg("ever_bad_one_year_default").alias("ever_bad_one_year_default_rate"),
-        F.avg("prediction").alias("predicted_ever_bad_one_year_default_rate"))
-    tables = {
-        "stg_origination": stg_orig,
-        "stg_performance": stg_perf,
-        "actual_defaults": labels,
-        "predictions": predictions,
-        "m_principal": wh.materialize("m_principal", metrics.monthly_principal(stg_perf)),
-        "m_loans_number": wh.materialize("m_loans_number", metrics.monthly_loan_count(stg_perf)),
-        "m_loss": wh.materialize("m_loss", metrics.monthly_loss(stg_perf)),
-        "m_interest": wh.materialize("m_interest", metrics.monthly_interest_paid(
-            stg_perf, largest_status(stg_perf))),
-        "m_portfolio_risk": wh.materialize("m_portfolio_risk", risk),
+    paid = interest_from_loan_months(lm, largest_status(stg_perf))
+    month = "month_reporting"
+    built = {
+        "m_principal": lm.groupBy(month).agg(F.sum("current_actual_upb").alias("total_current_upb")),
+        "m_loans_number": lm.groupBy(month).agg(F.count("loan_num").alias("total_loans")),
+        "m_loss": metrics.realized_losses(lm).groupBy(month).agg(
+            F.sum("actual_loss").alias("total_monthly_loss")),
+        "m_interest": paid.groupBy(month).agg(
+            F.sum("paid_interest").alias("total_monthly_interest")).orderBy(month),
+        "m_portfolio_risk": metrics.risk_rates(scored),
     }
+    tables = {"stg_origination": stg_orig, "stg_performance": stg_perf,
+              "actual_defaults": labels, "predictions": predictions}
+    tables.update({name: wh.materialize(name, df) for name, df in built.items()})
     checks = wh.materialize("check_results", run_checks(tables, DECLARED_CHECKS))
     return BuildResult(tables, checks)
