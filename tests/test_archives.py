@@ -119,3 +119,18 @@ def test_read_layout_files_matches_archive_parse(spark, tmp_path):
                 .drop("archive_id", "year", "quarter", "line_no").collect())
     assert sorted(map(tuple, from_files)) == sorted(map(tuple, from_zip))
     assert len(from_files) == 2
+
+
+def test_landing_folder_reads_as_archives(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "historical_data_2021Q1.zip").write_bytes(good_zip())
+    (tmp_path / "historical_data_2021Q2.zip").write_bytes(b"<html>sign in</html>")
+    (tmp_path / "notes.txt").write_text("not an archive")
+    archives = arc.read_landing_folder(spark, str(tmp_path))
+    assert archives.columns == ["archive_id", "path", "received_at", "content"]
+    got = {r["path"].rsplit("/", 1)[-1]: (r["is_valid"], r["reason"])
+           for r in arc.validate_archives(archives).collect()}
+    assert got == {"historical_data_2021Q1.zip": (True, None),
+                   "historical_data_2021Q2.zip": (False, "signature")}
+    again = sorted(r["archive_id"] for r in arc.read_landing_folder(spark, str(tmp_path)).collect())
+    assert again == sorted(r["archive_id"] for r in archives.collect())
