@@ -99,3 +99,17 @@ def test_archive_stream_keeps_latest_and_resumes(spark):
     q = start_archive_ingest(wh, stream_of(spark, landing, ARCHIVE_DDL), f"{base}/ck")
     q.awaitTermination()
     assert sorted(tuple(r) for r in ingest_state(wh).collect()) == first
+
+
+def test_landing_folder_stream_loads_archives(spark, tmp_path):
+    from loanpanel.sources.archives import stream_landing_folder
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "historical_data_2021Q1.zip").write_bytes(good_zip())
+    (landing / "historical_data_2021Q2.zip").write_bytes(b"<html>not a zip</html>")
+    wh = Warehouse(spark)
+    q = start_archive_ingest(wh, stream_landing_folder(spark, str(landing)), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = [(r["year"], r["quarter"], r["orig_rows"], r["perf_rows"]) for r in ingest_state(wh).collect()]
+    assert got == [(2021, 1, 3, 2)]
