@@ -34,22 +34,26 @@ def _reload_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published loans of the reloaded years that the reload lacks."""
     return audit.missing_loans(read_table(spark, tables_dir, "origination"),
                                read_table(spark, tables_dir, "origination_reload"),
                                _reload_years(spark, tables_dir))
 
 
 def missing_loan_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published loan-months of the reloaded years that the reload lacks."""
     return audit.missing_loan_months(read_table(spark, tables_dir, "performance"),
                                      read_table(spark, tables_dir, "performance_reload"),
                                      _reload_years(spark, tables_dir))
 
 
 def audit_exceptions_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing published loans counted per vintage year."""
     return audit.audit_exceptions(missing_loans_job(spark, tables_dir))
 
 
 def audit_exceptions_loan_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing published loan-months counted per vintage year."""
     return audit.audit_exceptions(missing_loan_months_job(spark, tables_dir))
 
 
@@ -70,6 +74,7 @@ def _labels(spark, tables_dir):
 
 
 def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL loan keys and reporting months in the staged tables."""
     perf = quality.violations_by_value(staged_performance(spark, tables_dir), "stg_performance",
                                        ["loan_num", "month_reporting"], "not_null")
     orig = quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
@@ -78,71 +83,85 @@ def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan numbers that repeat in staged origination."""
     return quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
                                        ["loan_num"], "unique")
 
 
 def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current default flags outside 0 and 1."""
     return quality.violations_by_value(_labels(spark, tables_dir), "actual_defaults",
                                        ["curr_default"], "accepted_values", (0, 1))
 
 
 def check_accepted_values_with_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-year default labels outside 0, 1 and NULL."""
     return quality.violations_by_value(_labels(spark, tables_dir), "actual_defaults",
                                        ["ever_bad_one_year_default"],
                                        "accepted_values_with_null", (0, 1))
 
 
 def check_positive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit scores and original balances that are zero or negative."""
     return quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
                                        ["credit_score", "upb"], "positive")
 
 
 def check_not_negative_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative interest rates."""
     return quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
                                        ["int_rate"], "not_negative")
 
 
 def check_negative_or_zero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose realized loss total is a gain."""
     return quality.violations_by_value(reports.monthly_loss_report(spark, tables_dir), "m_loss",
                                        ["total_monthly_loss"], "negative_or_zero")
 
 
 def check_valid_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions outside [0, 1]."""
     return quality.violations_by_value(reports.predict_default_report(spark, tables_dir),
                                        "predictions", ["prediction"], "valid_probability")
 
 
 def check_even_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odd loan terms (negative odd values included)."""
     return quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
                                        ["loan_term"], "even")
 
 
 def check_odd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Even unit counts (zero included)."""
     return quality.violations_by_value(staged_origination(spark, tables_dir), "stg_origination",
                                        ["num_units"], "odd")
 
 
 # -- releases ----------------------------------------------------------------
 def latest_published_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest vintage quarter linked from the fetched download pages."""
     return releases.latest_published_quarter(read_table(spark, tables_dir, "release_pages"))
 
 
 def latest_loaded_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest vintage quarter in published origination."""
     return releases.latest_loaded_quarter(read_table(spark, tables_dir, "origination"))
 
 
 def plan_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vintage years to reload and the last quarter of each."""
     return releases.plan_backfill(latest_published_quarter_job(spark, tables_dir),
                                   latest_loaded_quarter_job(spark, tables_dir))
 
 
 # -- archives ----------------------------------------------------------------
 def validate_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered archive classified as a usable zip or not, with the reason."""
     return arc.validate_archives(read_table(spark, tables_dir, "archives"))
 
 
 def read_archive_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-blank line of each valid archive's two layout members."""
     return arc.read_archive_lines(read_table(spark, tables_dir, "archives"))
 
 
@@ -152,15 +171,18 @@ def _parsed(spark, tables_dir, kind):
 
 
 def parse_origination_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origination lines split into the layout's 32 positional fields."""
     return _parsed(spark, tables_dir, "origination").drop("year", "quarter")
 
 
 def parse_performance_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Performance lines split into the layout's 32 positional fields."""
     return _parsed(spark, tables_dir, "performance").drop("year", "quarter")
 
 
 def conform_origination_job(spark: SparkSession, tables_dir: str,
                             run_date: dt.date = arc.DEFAULT_RUN_DATE) -> DataFrame:
+    """Parsed origination lines as stored rows, lineage stamped."""
     return arc.conform(_parsed(spark, tables_dir, "origination"), "origination",
                        run_date=run_date)
 
@@ -184,6 +206,7 @@ def published_warehouse(spark: SparkSession, tables_dir: str,
 
 def reload_vintage_quarter_job(spark: SparkSession, tables_dir: str, year: int = 2024,
                                quarter: int = 1) -> DataFrame:
+    """Replace vintage quarter 2024Q1 of performance with the reload's rows; rows per quarter."""
     wh = Warehouse(spark)
     wh.load_snapshot("performance", "performance", read_table(spark, tables_dir, "performance"))
     reload = read_table(spark, tables_dir, "performance_reload")
@@ -193,6 +216,7 @@ def reload_vintage_quarter_job(spark: SparkSession, tables_dir: str, year: int =
 
 def clear_vintage_years_job(spark: SparkSession, tables_dir: str,
                             years: tuple[int, ...] = (2015, 2016)) -> DataFrame:
+    """Remove whole vintage years from performance; rows per remaining quarter."""
     wh = Warehouse(spark)
     wh.load_snapshot("performance", "performance", read_table(spark, tables_dir, "performance"))
     wh.clear_years("performance", years)
@@ -200,6 +224,7 @@ def clear_vintage_years_job(spark: SparkSession, tables_dir: str,
 
 
 def publish_vintage_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the reloaded years of performance with the reload; rows per quarter."""
     wh = Warehouse(spark)
     wh.load_snapshot("performance", "performance", read_table(spark, tables_dir, "performance"))
     reload = read_table(spark, tables_dir, "performance_reload")
@@ -210,6 +235,7 @@ def publish_vintage_years_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def materialize_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both staged tables as written tables; rows per table."""
     wh = Warehouse(spark)
     parts = []
     for name, staged in (("stg_origination", staged_origination(spark, tables_dir)),
@@ -221,6 +247,7 @@ def materialize_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the five metric tables to a serving store and report them as read back."""
     sp, so = staged_performance(spark, tables_dir), staged_origination(spark, tables_dir)
     tables = metrics.metric_tables(sp, so)
     target = f"{shared_work_dir(spark)}/{Warehouse(spark).database}_serving"
@@ -240,12 +267,14 @@ def audit_and_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_archives_job(spark: SparkSession, tables_dir: str,
                         run_date: dt.date = arc.DEFAULT_RUN_DATE) -> DataFrame:
+    """Load the delivered archives into fresh audit tables; one report row per archive."""
     wh = Warehouse(spark)
     result = ingest_archives(wh, read_table(spark, tables_dir, "archives"), run_date)
     return result.report
 
 
 def audit_counts_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per vintage quarter in the audit tables after one full archive load."""
     wh = Warehouse(spark)
     ingest_archives(wh, read_table(spark, tables_dir, "archives"))
     return audit_table_counts(wh)
@@ -260,6 +289,7 @@ def build_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_declared_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure counts of the thirty declared checks on the built tables."""
     wh = Warehouse(spark)
     built = build_metrics(wh, read_table(spark, tables_dir, "origination"),
                           read_table(spark, tables_dir, "performance"))
@@ -267,6 +297,7 @@ def run_declared_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily refresh on a copy of the published tables; the backfill plan."""
     wh = published_warehouse(spark, tables_dir)
     result = daily_release_refresh(
         wh, read_table(spark, tables_dir, "release_pages"),
@@ -276,6 +307,7 @@ def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def refit_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorecard weights re-estimated by maximum likelihood on labelled loan-months."""
     return refit_scorecard(staged_performance(spark, tables_dir),
                            staged_origination(spark, tables_dir))
 
