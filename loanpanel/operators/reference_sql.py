@@ -136,8 +136,9 @@ paid AS (
       coalesce(lag(cur) OVER w, 0) AS prev,
       coalesce(lag(curr_int_upb) OVER w, curr_int_upb)
         * (coalesce(lag(current_int_rate) OVER w, current_int_rate) / 100) / 12 AS interest_due
-    FROM (SELECT *, CAST(current_delinquency_status AS INTEGER) AS cur FROM lm
-          WHERE regexp_full_match(current_delinquency_status, '[0-9]+'))
+    FROM (SELECT *, TRY_CAST(current_delinquency_status AS BIGINT) AS cur FROM lm
+          WHERE regexp_full_match(current_delinquency_status, '[0-9]+')
+            AND TRY_CAST(current_delinquency_status AS BIGINT) IS NOT NULL)
     WINDOW w AS (PARTITION BY loan_num ORDER BY month_reporting)))
 """
 
