@@ -80,6 +80,18 @@ def duplicates(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFr
     return out
 
 
+def duplicate_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """Composite keys seen in more than one row; a NULL key part counts as a value.
+
+    ``column`` names the key columns joined by ',' and ``value`` their values
+    joined by '|'.  One grouping with partial aggregation.
+    """
+    joined = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+            .select(F.lit(table_name).alias("table_name"), F.lit(",".join(keys)).alias("column"),
+                    joined.alias("value"), "rows"))
+
+
 @dataclass(frozen=True)
 class Check:
     table: str

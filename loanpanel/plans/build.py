@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanpanel.operators import metrics
 from loanpanel.operators.interest import interest_from_loan_months, largest_status
 from loanpanel.operators.labels import latest_month
-from loanpanel.operators.quality import DECLARED_CHECKS, run_checks
+from loanpanel.operators.quality import DECLARED_CHECKS, duplicate_keys, run_checks
 from loanpanel.operators.scoring import LOAN_ATTRIBUTES, score_from_loan_months
 from loanpanel.operators.staging import stage_origination, stage_performance
 from loanpanel.operators.versions import latest_loan_months, latest_loans
@@ -32,6 +32,7 @@ from loanpanel.sources.tables import Warehouse
 class BuildResult:
     tables: dict[str, DataFrame]
     checks: DataFrame
+    key_checks: DataFrame
 
     def failures(self) -> DataFrame:
         return self.checks.where(F.col("failures") > 0)
@@ -92,4 +93,8 @@ def build_metrics(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
               "actual_defaults": labels, "predictions": predictions}
     tables.update({name: wh.materialize(name, df) for name, df in built.items()})
     checks = wh.materialize("check_results", run_checks(tables, DECLARED_CHECKS))
-    return BuildResult(tables, checks)
+    # On top of the declared suite: repeated loan-months in staged performance,
+    # which the version pick resolves but which point at a faulty load.
+    key_checks = wh.materialize("key_check_results", duplicate_keys(
+        stg_perf, "stg_performance", ["loan_num", "month_reporting"]))
+    return BuildResult(tables, checks, key_checks)

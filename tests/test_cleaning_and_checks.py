@@ -75,3 +75,11 @@ def test_declared_suite_counts(spark):
     assert got == {("k", "unique"): 2, ("k", "not_null"): 1, ("v", "accepted_values"): 2,
                    ("v", "accepted_values_with_null"): 1}
     assert t.where(F.col("k").isNull()).count() == 1
+
+
+def test_duplicate_composite_keys(spark):
+    df = spark.createDataFrame([("A", "202401"), ("A", "202401"), ("A", "202402"), (None, "202401"),
+                                (None, "202401")], "loan_num string, month_reporting string")
+    got = {(r["value"], r["rows"]) for r in
+           quality.duplicate_keys(df, "t", ["loan_num", "month_reporting"]).collect()}
+    assert got == {("A|202401", 2), ("NULL|202401", 2)}
