@@ -123,3 +123,25 @@ def test_hot_key_with_many_copies(spark):
     assert got[("HOT", "202401")] == (996.0, "3")
     assert got[("HOT", "202402")] == (10.0, "0") and got[("B", "202401")] == (5.0, "1")
     assert len(got) == 3
+
+
+prefix_rows = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["202401", "202402"]),
+                                 st.one_of(st.none(), st.integers(0, 2).map(float)),
+                                 st.one_of(st.none(), st.sampled_from(["0", "3"])),
+                                 st.one_of(st.none(), st.integers(0, 2).map(float))),
+                       min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(rows=prefix_rows)
+def test_prefix_pick_equals_full_pick(spark, rows):
+    ddl = ("loan_num string, month_reporting string, current_actual_upb double, "
+           "current_delinquency_status string, loan_age double")
+    df = spark.createDataFrame(rows, ddl).withColumn("date", F.lit(None).cast("date"))
+    keys = ["loan_num", "month_reporting"]
+    full = latest_versions(df, keys)
+    for needed in (["current_actual_upb"], ["current_delinquency_status"], ["loan_age"]):
+        part = latest_versions(df, keys, needed)
+        cols = part.columns
+        assert sorted(map(tuple, part.collect()), key=str) == \
+            sorted(map(tuple, full.select(*cols).collect()), key=str)
