@@ -50,3 +50,28 @@ def test_unpartitioned_window_is_detected(spark):
                                   "token string, first struct<fetched_at: timestamp, page_id: bigint>")
     plan = physical(new_releases(first))
     assert UNPARTITIONED.search(plan)
+
+
+def test_bucketed_build_path_does_not_shuffle_the_panel(spark, small_dir):
+    from loanpanel.operators.interest import interest_from_loan_months
+    from loanpanel.operators.labels import latest_month
+    from loanpanel.operators.scoring import LOAN_ATTRIBUTES, score_from_loan_months
+    from loanpanel.operators.versions import latest_loans
+    from loanpanel.plans.build import write_bucketed, write_staged
+    from loanpanel.sources.snapshot import read_table
+    from loanpanel.sources.tables import Warehouse
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark)
+        so, sp = write_staged(wh, read_table(spark, small_dir, "origination"),
+                              read_table(spark, small_dir, "performance"), 4)
+        pick = latest_loan_months(sp)
+        assert "Exchange hashpartitioning" not in physical(pick)
+        lm = write_bucketed(wh, "loan_months", pick, 4)
+        loans = write_bucketed(wh, "loans", latest_loans(so, LOAN_ATTRIBUTES), 4)
+        assert "Exchange hashpartitioning" not in physical(
+            score_from_loan_months(lm, latest_month(sp), loans))
+        assert "Exchange" not in physical(interest_from_loan_months(lm, 20))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
