@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ import pyarrow.compute as pc
 _CUT = re.compile(r" (?=\S)")
 #: A space before white space or at the end, where the plain split at spaces would cut wrongly.
 _LOOSE_SPACE = r" (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
-#: Parts that one generation of the cache holds, and the bytes of text encoded at a time.
-_CACHED_PARTS, _SLICE_BYTES = 400_000, 8 << 20
+#: Parts that the cache holds before it starts anew, parts given to the tokenizer at once,
+#: and the bytes of text encoded at a time.
+_CACHED_PARTS, _ENCODED_PARTS, _SLICE_BYTES = 800_000, 20_000, 4 << 20
 
 
 def slices_by_size(texts: pa.Array, most: int = _SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -30,6 +33,30 @@ def slices_by_size(texts: pa.Array, most: int = _SLICE_BYTES) -> Iterator[tuple[
     return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+class _Cache:
+    """Parts and their ids: part ``code`` has ``ids[starts[code]:starts[code + 1]]``."""
+
+    def __init__(self):
+        self.codes: dict[str, int] = {}
+        self.ids, self.starts = np.empty(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
+
+    def add(self, parts: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        n, end = len(self.codes), int(self.starts[len(self.codes)])
+        self.codes.update(zip(parts, range(n, n + len(parts))))
+        if n + len(parts) >= len(self.starts):
+            self.starts = np.resize(self.starts, 2 * (n + len(parts)) + 1)
+        if end + len(ids) > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * (end + len(ids)))
+        self.starts[n + 1:n + len(parts) + 1] = end + np.cumsum(lengths)
+        self.ids[end:end + len(ids)] = ids
+
+
+def _joined(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` at ``starts``, one after another."""
+    after = np.cumsum(lengths)
+    return ids[np.repeat(starts - (after - lengths), lengths) + np.arange(after[-1] if len(after) else 0)]
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``; each text ends with ``end_id``."""
 
@@ -37,29 +64,27 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._end = np.array([end_id], dtype=np.uint32)
-        self._young: dict[str, np.ndarray] = {}
-        self._old: dict[str, np.ndarray] = {}
-
-    def _ids_of(self, parts: list[str]) -> list[np.ndarray]:
-        """The ids of each part.  Parts unused for a whole generation leave the cache."""
-        if len(self._young) > _CACHED_PARTS:
-            self._old, self._young = self._young, {}
-        young, old = self._young, self._old
-        found = [young.get(p) for p in parts]
-        late = [i for i, ids in enumerate(found) if ids is None]
-        new = []
-        for i in late:
-            ids = old.get(parts[i])
-            if ids is None:
-                new.append(i)
-            else:
-                found[i] = young[parts[i]] = ids
-        encoded = self._tokenizer.encode_batch_fast([parts[i] for i in new],
-                                                    add_special_tokens=False)
-        for i, e in zip(new, encoded):
-            found[i] = young[parts[i]] = np.array(e.ids, dtype=np.uint16 if not e.ids or max(e.ids) < 65536 else np.uint32)
-        return found
+        self._end = end_id
+        self._new_cache()
+
+    def _new_cache(self) -> None:
+        self._cache = _Cache()
+        self._cache.add([""], np.array([self._end], np.uint32), np.array([1]))  # code 0 ends a text
+
+    def _codes_of(self, parts: list[str]) -> np.ndarray:
+        """The cache's code of each part; parts it lacks are encoded first."""
+        if len(self._cache.codes) > _CACHED_PARTS:
+            self._new_cache()
+        known = self._cache.codes
+        new = [p for p in parts if p not in known]
+        if new:
+            new = list(dict.fromkeys(new))
+            for a in range(0, len(new), _ENCODED_PARTS):
+                some = new[a:a + _ENCODED_PARTS]
+                found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                lengths = np.fromiter(map(len, found), np.int64, len(found))
+                self._cache.add(some, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+        return np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = pc.split_pattern(texts, " ")
@@ -69,22 +94,22 @@ class TextEncoder:
                 texts.to_pylist(), pieces.to_pylist(), loose.to_pylist())], pieces.type)
         ends = pieces.offsets.to_numpy().astype(np.int64)
         ends -= ends[0]
-        words = pieces.flatten().dictionary_encode()
-        codes = words.indices.to_numpy().astype(np.int64)
-        firsts = pieces.flatten().take(pa.array(ends[:-1])).to_pylist()
-        # Table of ids: the end id, the distinct parts with their space, each text's first part.
+        flat = pieces.flatten()
+        words = flat.dictionary_encode()
         distinct = [" " + w for w in words.dictionary.to_pylist()]
-        table = [self._end, *self._ids_of(distinct + firsts)]
-        codes += 1
-        codes[ends[:-1]] = 1 + len(distinct) + np.arange(len(firsts))
-        codes = np.insert(codes, ends[1:], 0)
-        lengths = np.fromiter(map(len, table), dtype=np.int64, count=len(table))
-        starts = np.cumsum(lengths) - lengths
-        n = lengths[codes]
-        after = np.cumsum(n)
-        ids = np.concatenate(table).astype(np.uint32, copy=False)[
-            np.repeat(starts[codes] - (after - n), n) + np.arange(after[-1])]
-        return ids, after[ends[1:] + np.arange(len(firsts))]
+        # A text's first part has no space before it; an empty one has no ids.
+        firsts = flat.take(pa.array(ends[:-1])).to_pylist()
+        found = self._codes_of(distinct + [f for f in firsts if f])
+        codes = found[:len(distinct)][words.indices.to_numpy()]
+        starts, lengths = self._cache.starts[codes], np.diff(self._cache.starts)[codes]
+        filled = np.array([f != "" for f in firsts], dtype=bool)
+        own = found[len(distinct):]
+        lengths[ends[:-1]] = 0
+        at = ends[:-1][filled]
+        starts[at], lengths[at] = self._cache.starts[own], np.diff(self._cache.starts)[own]
+        starts, lengths = np.insert(starts, ends[1:], 0), np.insert(lengths, ends[1:], 1)
+        return (_joined(self._cache.ids, starts, lengths),
+                np.cumsum(lengths)[ends[1:] + np.arange(len(firsts))])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Bounded slices of ``texts`` (NULL: empty) as (first row, ids, end of each text in ids)."""
@@ -93,3 +118,9 @@ class TextEncoder:
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         for a, b in slices_by_size(texts):
             yield (a, *self._encode(texts[a:b]))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python worker, whose cache serves all of its tasks."""
+    return TextEncoder(path, end_id)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpanel.llm.encoder import TextEncoder
+from loanpanel.llm.encoder import shared_encoder
 from loanpanel.llm.shared_files import stored
 
 #: Windows are numbered by partition: partition * 2^32 + number.
@@ -101,7 +101,7 @@ def place(windows: OpenWindows, length: int, least_cut: int) -> Iterator[tuple[i
 
 def _pack_partition(tokenizer: str, end_id: int, size: int, space: int, least_cut: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = shared_encoder(tokenizer, end_id)
         windows = OpenWindows(size, space)
         first = TaskContext.get().partitionId() * _PER_PARTITION
         waiting: dict[int, list[tuple]] = {}  # the pieces of each open window

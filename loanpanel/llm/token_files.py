@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpanel.llm.encoder import TextEncoder
+from loanpanel.llm.encoder import shared_encoder
 from loanpanel.llm.shared_files import open_filesystem
 
 NULL_ID = np.iinfo(np.int64).min
@@ -58,7 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     dtype = f"<u{width}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = shared_encoder(tokenizer, end_id)
         task = TaskContext.get()
         files, base = open_filesystem(folder)
         part, attempt = task.partitionId(), task.taskAttemptId()
