@@ -51,6 +51,11 @@ class _Cache:
         self.ids[end:end + len(ids)] = ids
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """Like ``to_pylist`` for texts without NULL, several times as fast."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _joined(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``ids`` at ``starts``, one after another."""
     after = np.cumsum(lengths)
@@ -96,9 +101,9 @@ class TextEncoder:
         ends -= ends[0]
         flat = pieces.flatten()
         words = flat.dictionary_encode()
-        distinct = [" " + w for w in words.dictionary.to_pylist()]
+        distinct = _strings(pc.binary_replace_slice(words.dictionary, 0, 0, " "))
         # A text's first part has no space before it; an empty one has no ids.
-        firsts = flat.take(pa.array(ends[:-1])).to_pylist()
+        firsts = _strings(flat.take(pa.array(ends[:-1])))
         found = self._codes_of(distinct + [f for f in firsts if f])
         codes = found[:len(distinct)][words.indices.to_numpy()]
         starts, lengths = self._cache.starts[codes], np.diff(self._cache.starts)[codes]
@@ -124,3 +129,10 @@ class TextEncoder:
 def shared_encoder(path: str, end_id: int) -> TextEncoder:
     """The encoder of this Python worker, whose cache serves all of its tasks."""
     return TextEncoder(path, end_id)
+
+
+def vocabulary_size(path: str) -> int:
+    """How many ids the tokenizer file at ``path`` knows; its largest id is one less."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()

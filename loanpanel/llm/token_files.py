@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpanel.llm.encoder import shared_encoder
+from loanpanel.llm.encoder import shared_encoder, vocabulary_size
 from loanpanel.llm.shared_files import open_filesystem
 
 NULL_ID = np.iinfo(np.int64).min
@@ -50,11 +50,13 @@ def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                      id_column: str = "doc_id", text: str = "text", width: int = 4) -> None:
+                      id_column: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text (NULL: empty), append ``end_id`` and write the files.
 
-    ``folder`` must be reachable by all executors; ``width`` is 2 or 4 bytes an id.
+    ``folder`` must be reachable by all executors.  An id takes two bytes when
+    the tokenizer's vocabulary allows it, else four.
     """
+    width = 2 if max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16 else 4
     dtype = f"<u{width}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +72,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             keys = batch.column(0).fill_null(NULL_ID).to_numpy(zero_copy_only=False).astype("<i8")
             docs_out.write(keys.tobytes())
             for _, ids, ends in encoder.encode(batch.column(1)):
-                if width == 2 and ids.max(initial=0) > 65535:
-                    raise ValueError("an id does not fit in two bytes")
                 ids_out.write(ids.astype(dtype).tobytes())
                 starts = n_ids + np.concatenate([[0], ends[:-1]])
                 offsets_out.write(starts.astype("<i8").tobytes())
