@@ -18,7 +18,7 @@ DEFAULT_ZERO_BALANCE_CODES = ["02", "03", "09", "15"]
 # Zero-balance code of a loan paid off in full.
 PAID_OFF_CODE = "01"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,14 +62,13 @@ def delinquency_bucket(status: Column | str) -> Column:
     'unknown'.
     """
     s = _col(status)
-    n = F.when(is_whole_number(s), s.try_cast("decimal(38,0)"))
     return (
         F.when(s == "RA", F.lit("reo"))
-        .when(n.isNull(), F.lit("unknown"))
-        .when(n == 0, F.lit("current"))
-        .when(n == 1, F.lit("30"))
-        .when(n == 2, F.lit("60"))
-        .otherwise(F.lit("90+"))
+        .when(s.rlike(r"\A0+\z"), F.lit("current"))
+        .when(s.rlike(r"\A0*1\z"), F.lit("30"))
+        .when(s.rlike(r"\A0*2\z"), F.lit("60"))
+        .when(is_whole_number(s), F.lit("90+"))
+        .otherwise(F.lit("unknown"))
     )
 
 

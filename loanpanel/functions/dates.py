@@ -15,9 +15,9 @@ def month_end(yyyymm: Column | str) -> Column:
     """
     c = F.col(yyyymm) if isinstance(yyyymm, str) else yyyymm
     head = F.substring(c, 1, 6)
-    year = F.substring(head, 1, 4).cast("int")
-    month = F.substring(head, 5, 2).cast("int")
-    valid = head.rlike(r"^[0-9]{6}$")
+    year = F.substring(head, 1, 4).try_cast("int")
+    month = F.substring(head, 5, 2).try_cast("int")
+    valid = head.rlike(r"\A[0-9]{6}\z")
     return F.when(valid & (month >= 1) & (month <= 12) & (year >= 1),
                   F.last_day(F.make_date(year, month, F.lit(1))))
 

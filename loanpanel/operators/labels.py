@@ -45,7 +45,7 @@ def label_defaults(loan_months: DataFrame, latest: Column, horizon: int = DEFAUL
     w = loan_window(*partition)
     df = with_current_default(loan_months)
     ahead = F.max("curr_default").over(w.rowsBetween(1, horizon))
-    censored = F.col("month_reporting") > F.add_months(latest, -horizon)
+    censored = F.col("month_reporting") > F.last_day(F.add_months(latest, -horizon))
     return df.withColumn("ever_bad_one_year_default",
                          F.when(~censored, ahead).cast("int"))
 

@@ -8,12 +8,11 @@ per month and map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanpanel.operators.interest import (
     interest_from_loan_months,
-    largest_status,
     paid_interest,
 )
 from loanpanel.operators.labels import latest_month
@@ -37,10 +36,15 @@ METRIC_TABLES = {
 }
 
 
+def total_principal() -> Column:
+    """The sum of balances, exact and so the same however the rows are split over tasks."""
+    return F.sum(F.col("current_actual_upb").cast("decimal(28,8)")).cast("double")
+
+
 def monthly_principal(staged_performance: DataFrame) -> DataFrame:
     """Outstanding principal per month, defaulted and closing rows included."""
     lm = latest_loan_months(staged_performance, ["current_actual_upb"])
-    return lm.groupBy(MONTH).agg(F.sum("current_actual_upb").alias("total_current_upb"))
+    return lm.groupBy(MONTH).agg(total_principal().alias("total_current_upb"))
 
 
 def monthly_loan_count(staged_performance: DataFrame) -> DataFrame:
@@ -76,9 +80,9 @@ def monthly_loss(staged_performance: DataFrame) -> DataFrame:
             .groupBy(MONTH).agg(F.sum("actual_loss").alias("total_monthly_loss")))
 
 
-def monthly_interest_paid(staged_performance: DataFrame, max_back: int | None = None) -> DataFrame:
+def monthly_interest_paid(staged_performance: DataFrame) -> DataFrame:
     """Interest collected per month, in month order."""
-    pi = paid_interest(staged_performance, max_back)
+    pi = paid_interest(staged_performance)
     return (pi.groupBy(MONTH).agg(F.sum("paid_interest").alias("total_monthly_interest"))
             .orderBy(MONTH))
 
@@ -122,9 +126,9 @@ def metric_tables(staged_performance: DataFrame, staged_origination: DataFrame)
     lm = latest_loan_months(staged_performance)
     scored = score_from_loan_months(lm, latest_month(staged_performance),
                                     latest_loans(staged_origination, LOAN_ATTRIBUTES))
-    paid = interest_from_loan_months(lm, largest_status(staged_performance))
+    paid = interest_from_loan_months(lm)
     return {
-        "m_principal": lm.groupBy(MONTH).agg(F.sum("current_actual_upb").alias("total_current_upb")),
+        "m_principal": lm.groupBy(MONTH).agg(total_principal().alias("total_current_upb")),
         "m_loans_number": lm.groupBy(MONTH).agg(F.count("loan_num").alias("total_loans")),
         "m_loss": realized_losses(lm).groupBy(MONTH).agg(
             F.sum("actual_loss").alias("total_monthly_loss")),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanpanel.operators import metrics
-from loanpanel.operators.interest import interest_from_loan_months, largest_status
+from loanpanel.operators.interest import interest_from_loan_months
 from loanpanel.operators.labels import latest_month
 from loanpanel.operators.quality import DECLARED_CHECKS, duplicate_keys, run_checks
 from loanpanel.operators.scoring import LOAN_ATTRIBUTES, score_from_loan_months
@@ -51,14 +51,13 @@ def write_staged(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
     out = []
     for name, df in (("stg_origination", stage_origination(raw_orig)),
                      ("stg_performance", stage_performance(raw_perf))):
-        (df.write.mode("overwrite").format("parquet").bucketBy(n, "loan_num")
-         .saveAsTable(wh.qualified(name)))
-        out.append(wh.spark.table(wh.qualified(name)))
+        out.append(write_bucketed(wh, name, df, n))
     return out[0], out[1]
 
 
 def write_bucketed(wh: Warehouse, name: str, df: DataFrame, buckets: int) -> DataFrame:
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, "loan_num")
+    """``df`` as a table of one file per bucket: rows are grouped by bucket before the write."""
+    (df.repartition(buckets, "loan_num").write.mode("overwrite").format("parquet").bucketBy(buckets, "loan_num")
      .saveAsTable(wh.qualified(name)))
     return wh.spark.table(wh.qualified(name))
 
@@ -78,10 +77,10 @@ def build_metrics(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
         "loan_num", "month_reporting", "curr_default", "ever_bad_one_year_default"))
     predictions = wh.materialize("predictions", scored.where("scored").select(
         "loan_num", "month_reporting", "prediction"))
-    paid = interest_from_loan_months(lm, largest_status(stg_perf))
+    paid = interest_from_loan_months(lm)
     month = "month_reporting"
     built = {
-        "m_principal": lm.groupBy(month).agg(F.sum("current_actual_upb").alias("total_current_upb")),
+        "m_principal": lm.groupBy(month).agg(metrics.total_principal().alias("total_current_upb")),
         "m_loans_number": lm.groupBy(month).agg(F.count("loan_num").alias("total_loans")),
         "m_loss": metrics.realized_losses(lm).groupBy(month).agg(
             F.sum("actual_loss").alias("total_monthly_loss")),

@@ -3,7 +3,7 @@
 1. Compare the newest quarter the release site offers with the newest one
    loaded; plan the vintage years to reload (empty plan: stop here).
 2. Clear the planned years from the audit tables and load each planned
-   vintage quarter from its delivered archive.
+   vintage quarter from its delivered archive; stop when one has none.
 3. Audit the reload against the published tables; stop before publishing
    when an audit fails.
 4. Publish the reloaded years, rebuild and check the metric tables, and
@@ -49,7 +49,7 @@ def daily_release_refresh(wh: Warehouse, release_pages: DataFrame, archives: Dat
                           start_year: int = DEFAULT_START_YEAR,
                           run_date: dt.date = DEFAULT_RUN_DATE,
                           raise_on_audit_failure: bool = False) -> RefreshResult:
-    """Run the refresh; ``status`` is 'up_to_date', 'audit_failed' or 'published'."""
+    """Run the refresh; ``status`` is 'up_to_date', 'incomplete', 'audit_failed' or 'published'."""
     loaded = latest_loaded_quarter(wh.read(published_orig, "origination"))
     plan_df = plan_backfill(latest_published_quarter(release_pages), loaded, start_year)
     # One row per vintage year to reload.
@@ -66,7 +66,11 @@ def daily_release_refresh(wh: Warehouse, release_pages: DataFrame, archives: Dat
     for r in plan_rows:
         wanted = wanted | ((F.col("year") == r["year"]) & (F.col("quarter") <= r["last_quarter"]))
     planned = with_vintage(archives).where(wanted).drop("token", "year", "quarter")
-    ingest_archives(wh, planned, run_date)
+    loaded_now = {(year, quarter) for year, quarter, _ in ingest_archives(wh, planned, run_date).quarters}
+    absent = [f"{r['year']}Q{q}" for r in plan_rows for q in range(1, r["last_quarter"] + 1)
+              if (r["year"], q) not in loaded_now]
+    if absent:
+        return RefreshResult(plan, "incomplete", f"no usable archive for {', '.join(absent)}")
 
     try:
         audit_and_publish(wh, published_orig, published_perf, AUDIT_ORIGINATION,

@@ -90,8 +90,12 @@ def ingest_state(wh: Warehouse) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A snapshot table of ``tables_dir`` read as a stream of its Parquet files."""
+    """A snapshot table of ``tables_dir``, one file or a folder of them, read as a stream."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    table = spark.read.parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        # A stream reads folders, so a single file is picked out of the one that holds it.
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return stream.parquet(path)

@@ -139,4 +139,4 @@ def test_paid_interest_survives_huge_status(spark):
     # A made-up corrupt status far beyond any number of months.
     df = _perf(spark, "C", ["0", "99999999999999999999999", "0"], [1000.0, 900.0, 800.0])
     got = paid_interest(df).orderBy("month_reporting").collect()
-    assert [r["paid_interest"] for r in got] == pytest.approx([10, 10])
+    assert [r["paid_interest"] for r in got] == pytest.approx([10, 0, 29])

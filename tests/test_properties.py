@@ -40,7 +40,7 @@ def test_variable_frame_sum_matches_brute_force(spark, loans):
             expected[(f"L{k}", i)] = want
     df = spark.createDataFrame(data, "loan_num string, month_reporting date, v double, "
                                "s int, e int").repartition(3)
-    got = variable_frame_sum(df, "v", "s", "e", max_back=6).collect()
+    got = variable_frame_sum(df, "v", "s", "e").collect()
     start = dt.date(2020, 1, 1)
     for r in got:
         i = round((r["month_reporting"] - start).days / 31)
