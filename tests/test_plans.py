@@ -72,6 +72,6 @@ def test_bucketed_build_path_does_not_shuffle_the_panel(spark, small_dir):
         loans = write_bucketed(wh, "loans", latest_loans(so, LOAN_ATTRIBUTES), 4)
         assert "Exchange hashpartitioning" not in physical(
             score_from_loan_months(lm, latest_month(sp), loans))
-        assert "Exchange" not in physical(interest_from_loan_months(lm, 20))
+        assert "Exchange" not in physical(interest_from_loan_months(lm))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
