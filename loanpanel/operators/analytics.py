@@ -133,7 +133,7 @@ def servicer_delinquency(staged_performance: DataFrame, staged_origination: Data
     lm = latest_loan_months(staged_performance, ["current_delinquency_status"])
     loans = latest_loans(staged_origination, ["servicer_name"])
     status = F.col("current_delinquency_status")
-    bad = ((is_whole_number(status) & (status.try_cast("decimal(38,0)") >= 2)) | (status == "RA"))
+    bad = (is_whole_number(status) & ~status.rlike(r"\A0*[01]?\z")) | (status == "RA")
     joined = lm.join(loans.select("loan_num", normalized_name("servicer_name").alias("servicer")),
                      "loan_num")
     return (joined.groupBy("servicer", MONTH)
@@ -212,14 +212,16 @@ def orphan_performance_loans(raw_performance: DataFrame, raw_origination: DataFr
 def loan_month_duplicates(raw_performance: DataFrame) -> DataFrame:
     """Loan-month keys occurring more than once, with the number of distinct versions.
 
-    Versions ignore the load ``date`` and compare NULLs as equal.  Counting
-    first by the full row collapses copies on the map side, then a second
-    grouping by key counts versions.
+    Versions ignore the load ``date`` and compare NULLs as equal.  A count over
+    the two key columns finds the repeated keys; only their rows are compared in
+    full, copies collapsing on the map side.
     """
     keys = ["loan_num", MONTH]
+    repeated = (raw_performance.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                .select(F.col(keys[0]).alias("k0"), F.col(keys[1]).alias("k1")))
+    same_key = F.col(keys[0]).eqNullSafe(F.col("k0")) & F.col(keys[1]).eqNullSafe(F.col("k1"))
     rest = [c for c in raw_performance.columns if c not in keys and c != "date"]
-    per_version = raw_performance.groupBy(*keys, *rest).agg(F.count(F.lit(1)).alias("n"))
-    return (per_version.groupBy(*keys)
-            .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("rows") > 1))
+    per_version = (raw_performance.join(repeated, same_key, "left_semi")
+                   .groupBy(*keys, *rest).agg(F.count(F.lit(1)).alias("n")))
+    return per_version.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
 

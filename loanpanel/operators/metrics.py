@@ -15,7 +15,7 @@ from loanpanel.operators.interest import (
     interest_from_loan_months,
     paid_interest,
 )
-from loanpanel.operators.labels import latest_month
+from loanpanel.operators.labels import LABEL_INPUTS, label_defaults, latest_month
 from loanpanel.operators.scoring import (
     LOAN_ATTRIBUTES,
     score_from_loan_months,
@@ -25,6 +25,10 @@ from loanpanel.operators.versions import latest_loan_months, latest_loans
 
 MONTH = "month_reporting"
 
+# Loan attributes that the dashboard breaks the portfolio down by.
+SEGMENT_DIMENSIONS = ["property_state", "property_type", "occupancy_status", "loan_purpose", "channel",
+                      "first_time_home_buyer_flag"]
+
 # Metric tables: name, value columns.
 METRIC_TABLES = {
     "m_principal": ["total_current_upb"],
@@ -116,6 +120,26 @@ def risk_rates(s: DataFrame, population: str = "scored") -> DataFrame:
     )
 
 
+def monthly_segment_metrics(staged_performance: DataFrame, staged_origination: DataFrame) -> DataFrame:
+    """Loans, principal and default rates per month, dimension and segment.
+
+    Loans without an origination row, or without a value, form the segment NULL
+    of each dimension.  A loan-month becomes one entry per dimension, and the
+    entries are summed before the shuffle.
+    """
+    lm = latest_loan_months(staged_performance, [*LABEL_INPUTS, "current_actual_upb"])
+    loans = latest_loans(staged_origination, SEGMENT_DIMENSIONS).select("loan_num", *SEGMENT_DIMENSIONS)
+    entries = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment"))
+                                  for d in SEGMENT_DIMENSIONS]))
+    return (label_defaults(lm, latest_month(staged_performance)).join(loans, "loan_num", "left")
+            .select(MONTH, "current_actual_upb", "curr_default", "ever_bad_one_year_default",
+                    entries.alias("e"))
+            .groupBy(MONTH, "e.dimension", "e.segment")
+            .agg(F.count(F.lit(1)).alias("loans"), total_principal().alias("total_current_upb"),
+                 F.avg("curr_default").alias("current_default_rate"),
+                 F.avg("ever_bad_one_year_default").alias("ever_bad_one_year_default_rate")))
+
+
 def metric_tables(staged_performance: DataFrame, staged_origination: DataFrame) -> dict[str, DataFrame]:
     """The five metric tables by name.
 

@@ -18,8 +18,8 @@ from loanpanel.operators.audit import AuditFailed
 from loanpanel.operators.refit import refit_scorecard
 from loanpanel.plans import reports
 from loanpanel.plans.build import build_metrics
-from loanpanel.plans.ingest import audit_table_counts, ingest_archives
-from loanpanel.plans.publish import EXCEPTION_SCHEMA, audit_and_publish
+from loanpanel.plans.ingest import audit_table_counts, ingest_archives, load_planned_release
+from loanpanel.plans.publish import EXCEPTION_SCHEMA, audit_and_publish, audit_reload
 from loanpanel.plans.refresh import METRIC_TABLE_NAMES, daily_release_refresh
 from loanpanel.sources import archives as arc
 from loanpanel.sources import releases
@@ -58,8 +58,13 @@ def audit_exceptions_loan_months_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def assert_no_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary of the loan audit as a gate: failed and the number of rows found."""
-    return audit.violation_summary(audit_exceptions_loans_job(spark, tables_dir))
+    """The loan audit as a gate: whether it failed and the number of rows found."""
+    found = 0
+    try:
+        audit.assert_no_rows(audit_exceptions_loans_job(spark, tables_dir), "loan audit")
+    except AuditFailed as failure:
+        found = failure.n_rows
+    return spark.createDataFrame([(found > 0, found)], "failed boolean, n_rows bigint")
 
 
 def assert_all_true_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,15 +252,23 @@ def materialize_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the five metric tables to a serving store and report them as read back."""
-    sp, so = staged_performance(spark, tables_dir), staged_origination(spark, tables_dir)
-    tables = metrics.metric_tables(sp, so)
-    target = f"{shared_work_dir(spark)}/{Warehouse(spark).database}_serving"
-    return export_metrics(spark, tables, target)
+    """Build the five metric tables, export them to a serving store and report them as read back."""
+    wh = Warehouse(spark)
+    built = build_metrics(wh, read_table(spark, tables_dir, "origination"),
+                          read_table(spark, tables_dir, "performance"))
+    return export_metrics(spark, {n: built.tables[n] for n in METRIC_TABLE_NAMES},
+                          f"{wh.location}_serving")
 
 
 def audit_and_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exceptions found by the audit; when there are none the reload was published."""
+    # The snapshot is audited as it lies, so nothing is copied for a reload that fails.
+    orig, perf, new_orig, new_perf = (
+        read_table(spark, tables_dir, name)
+        for name in ("origination", "performance", "origination_reload", "performance_reload"))
+    found = audit_reload(orig, perf, new_orig, new_perf, audit.reload_years(new_orig)).collect()
+    if found:
+        return spark.createDataFrame([tuple(r) for r in found], EXCEPTION_SCHEMA)
     wh = published_warehouse(spark, tables_dir, with_reload=True)
     try:
         rows = audit_and_publish(wh, "origination", "performance", "audit_origination",
@@ -273,6 +286,13 @@ def ingest_archives_job(spark: SparkSession, tables_dir: str,
     return result.report
 
 
+def load_planned_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the planned release into fresh audit tables; the state of each planned quarter."""
+    # One row per vintage year.
+    plan = [(r["year"], r["last_quarter"]) for r in plan_backfill_job(spark, tables_dir).collect()]
+    return load_planned_release(Warehouse(spark), plan, read_table(spark, tables_dir, "archives")).quarters
+
+
 def audit_counts_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per vintage quarter in the audit tables after one full archive load."""
     wh = Warehouse(spark)
@@ -298,6 +318,9 @@ def run_declared_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily refresh on a copy of the published tables; the backfill plan."""
+    plan = plan_backfill_job(spark, tables_dir)
+    if plan.isEmpty():
+        return plan  # up to date: nothing to copy
     wh = published_warehouse(spark, tables_dir)
     result = daily_release_refresh(
         wh, read_table(spark, tables_dir, "release_pages"),

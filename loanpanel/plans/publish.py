@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from loanpanel.operators.audit import (
     AuditFailed,
-    LOAN_KEY,
-    LOAN_MONTH_KEY,
     audit_exceptions,
-    exception_rows,
+    missing_loan_months,
+    missing_loans,
     reload_years,
 )
 from loanpanel.sources.tables import Warehouse
@@ -32,12 +31,10 @@ EXCEPTION_SCHEMA = "check string, year int, num_exceptions bigint"
 def audit_reload(published_orig: DataFrame, published_perf: DataFrame, audit_orig: DataFrame,
                  audit_perf: DataFrame, years: DataFrame | Iterable[int]) -> DataFrame:
     """Exceptions of both audits: ``(check, year, num_exceptions)``, empty when clean."""
-    loans = exception_rows(published_orig, audit_orig, LOAN_KEY, years)
-    months = exception_rows(published_perf, audit_perf, LOAN_MONTH_KEY, years)
     per_year = [
-        audit_exceptions(df.groupBy("year").agg(F.count(F.lit(1)).alias("rows")))
-        .select(F.lit(name).alias("check"), "year", "num_exceptions")
-        for name, df in (("loans", loans), ("loan_months", months))]
+        audit_exceptions(missing).select(F.lit(name).alias("check"), "year", "num_exceptions")
+        for name, missing in (("loans", missing_loans(published_orig, audit_orig, years)),
+                              ("loan_months", missing_loan_months(published_perf, audit_perf, years)))]
     return per_year[0].unionByName(per_year[1])
 
 

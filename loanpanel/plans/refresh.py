@@ -16,13 +16,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanpanel.operators.audit import AuditFailed
 from loanpanel.plans.build import build_metrics
-from loanpanel.plans.ingest import AUDIT_ORIGINATION, AUDIT_PERFORMANCE, ingest_archives
+from loanpanel.plans.ingest import AUDIT_ORIGINATION, AUDIT_PERFORMANCE, load_planned_release
 from loanpanel.plans.publish import audit_and_publish
-from loanpanel.sources.archives import DEFAULT_RUN_DATE, with_vintage
+from loanpanel.sources.archives import DEFAULT_RUN_DATE
 from loanpanel.sources.export import export_metrics
 from loanpanel.sources.releases import (
     DEFAULT_START_YEAR,
@@ -59,18 +58,10 @@ def daily_release_refresh(wh: Warehouse, release_pages: DataFrame, archives: Dat
         return RefreshResult(plan, "up_to_date")
 
     years = [r["year"] for r in plan_rows]
-    for table, kind in ((AUDIT_ORIGINATION, "origination"), (AUDIT_PERFORMANCE, "performance")):
-        wh.ensure_loan_table(table, kind)
-        wh.clear_years(table, years)
-    wanted = F.lit(False)
-    for r in plan_rows:
-        wanted = wanted | ((F.col("year") == r["year"]) & (F.col("quarter") <= r["last_quarter"]))
-    planned = with_vintage(archives).where(wanted).drop("token", "year", "quarter")
-    loaded_now = {(year, quarter) for year, quarter, _ in ingest_archives(wh, planned, run_date).quarters}
-    absent = [f"{r['year']}Q{q}" for r in plan_rows for q in range(1, r["last_quarter"] + 1)
-              if (r["year"], q) not in loaded_now]
-    if absent:
-        return RefreshResult(plan, "incomplete", f"no usable archive for {', '.join(absent)}")
+    release = load_planned_release(wh, [(r["year"], r["last_quarter"]) for r in plan_rows],
+                                   archives, run_date)
+    if release.absent:
+        return RefreshResult(plan, "incomplete", f"no usable archive for {', '.join(release.absent)}")
 
     try:
         audit_and_publish(wh, published_orig, published_perf, AUDIT_ORIGINATION,

@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanpanel.operators import analytics, labels, metrics, scoring, staging
+from loanpanel.operators import (
+    analytics,
+    labels,
+    metrics,
+    release_review,
+    scoring,
+    staging,
+    vintages,
+)
 from loanpanel.operators.interest import paid_interest
 from loanpanel.sources.snapshot import read_table, staged_origination, staged_performance
 
@@ -164,3 +172,34 @@ def monthly_prepayment_rate_report(spark: SparkSession, tables_dir: str) -> Data
 def vintage_status_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vintage quarter and loan age: loans in each state and their share."""
     return analytics.vintage_status_mix(staged_performance(spark, tables_dir))
+
+
+def vintage_loss_curves_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vintage quarter and month: balance outstanding and losses so far."""
+    return vintages.vintage_loss_curves(staged_performance(spark, tables_dir),
+                                        staged_origination(spark, tables_dir))
+
+
+def expected_credit_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vintage year: the loss to expect over the next year on performing loans."""
+    return vintages.expected_credit_loss(staged_performance(spark, tables_dir),
+                                         staged_origination(spark, tables_dir))
+
+
+def monthly_segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio size and default rates by month and loan attribute."""
+    return metrics.monthly_segment_metrics(staged_performance(spark, tables_dir),
+                                           staged_origination(spark, tables_dir))
+
+
+def release_corrections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that the reload changed in published loans and loan-months."""
+    return release_review.release_corrections(*[
+        read_table(spark, tables_dir, name)
+        for name in ("origination", "performance", "origination_reload", "performance_reload")])
+
+
+def audit_loan_histories_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaks in the monthly histories of reloaded loans."""
+    return release_review.history_breaks(
+        staging.stage_performance(read_table(spark, tables_dir, "performance_reload")))

@@ -11,8 +11,9 @@ With static overwrite, the second form removes every quarter of year ``Y``
 before writing, so a quarter missing from the new rows does not linger (a
 dynamic overwrite would keep it).  Tables are created with the table option
 ``partitionOverwriteMode 'static'``, which wins over the session setting.
-Each statement replaces its partitions as one Spark job, so rerunning an
-interrupted load replaces the same partitions again: loads are idempotent.
+Several quarters at once are replaced by one write whose rows name the
+partitions.  Each operation replaces its partitions as one Spark job, so rerunning
+an interrupted load replaces the same partitions again: loads are idempotent.
 
 Written tables live in a shared folder: the session's
 ``spark.checkpoint.dir``.  Only a local session (tests, a laptop) gets a
@@ -104,6 +105,15 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def replace_quarters(self, name: str, rows: DataFrame) -> None:
+        """Replace every vintage quarter that has a row in ``rows``; all others stay."""
+        folder = (self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(name)}")
+                  .where("col_name = 'Location'").first()["data_type"])
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "quarter").parquet(folder))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
     def replace_years(self, name: str, rows: DataFrame, years: Iterable[int]) -> None:
         """Replace whole vintage years with their rows in ``rows`` (none: cleared)."""
         cols = ", ".join(f"`{c}`" for c in self._insert_columns(name))
@@ -137,6 +147,10 @@ class Warehouse:
         return (self.spark.table(self.qualified(name)).groupBy("year", "quarter")
                 .agg(F.count(F.lit(1)).alias("rows")))
 
+    def drop(self, name: str) -> None:
+        """Drop an intermediate table that the calling job has written itself."""
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
     # -- derived tables ----------------------------------------------------
     def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                     as_view: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ read with ``binaryFile``).  Each micro-batch is handled with
 ``foreachBatch``: its archives are validated, the last valid one received
 per vintage quarter is kept, and it replaces that quarter in the audit
 tables only if it was received after the archive already loaded there.  A
-small progress table records, per vintage quarter, which archive is loaded.
+small progress table, which only grows, records each archive loaded.
 
 Exactly-once effect: the stream's checkpoint makes a restarted query replay
 only the batch that did not commit, and replaying it replaces the same
@@ -37,9 +37,12 @@ PROGRESS_SCHEMA = "year int, quarter int, archive_id bigint, received_at timesta
 
 
 def loaded_progress(wh: Warehouse) -> DataFrame:
+    """The archive loaded last for each vintage quarter."""
     if not wh.spark.catalog.tableExists(wh.qualified(PROGRESS_TABLE)):
         return wh.spark.createDataFrame([], PROGRESS_SCHEMA)
-    return wh.spark.table(wh.qualified(PROGRESS_TABLE))
+    last = F.max(F.struct("received_at", "archive_id")).alias("last")
+    return (wh.spark.table(wh.qualified(PROGRESS_TABLE)).groupBy("year", "quarter").agg(last)
+            .select("year", "quarter", "last.archive_id", "last.received_at"))
 
 
 def ingest_batch(wh: Warehouse, batch: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> None:
@@ -58,11 +61,8 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, run_date: dt.date = DEFAULT_RU
     chosen = wh.spark.createDataFrame([tuple(r) for r in todo], PROGRESS_SCHEMA)
     ingest_archives(wh, batch.join(chosen.select("archive_id"), "archive_id", "left_semi"),
                     run_date)
-    kept = loaded_progress(wh).join(chosen.select("year", "quarter"), ["year", "quarter"],
-                                    "left_anti")
-    progress = [tuple(r) for r in kept.collect()] + [tuple(r) for r in todo]
-    (wh.spark.createDataFrame(progress, PROGRESS_SCHEMA).write.mode("overwrite")
-     .format("parquet").saveAsTable(wh.qualified(PROGRESS_TABLE)))
+    # Rows are only added, so a stop during the write cannot lose earlier progress.
+    chosen.coalesce(1).write.mode("append").format("parquet").saveAsTable(wh.qualified(PROGRESS_TABLE))
 
 
 def start_archive_ingest(wh: Warehouse, archives_stream: DataFrame, checkpoint: str,

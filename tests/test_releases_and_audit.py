@@ -61,13 +61,12 @@ def test_missing_loans_example(spark):
 
 
 def test_assert_no_rows_raises_with_rows(spark):
-    bad = spark.createDataFrame([(2020, 1)], "year int, num_exceptions bigint")
+    bad = spark.range(50).selectExpr("cast(2000 + id as int) AS year", "id AS num_exceptions")
     with pytest.raises(audit.AuditFailed) as e:
         audit.assert_no_rows(bad, "loan audit")
-    assert e.value.rows and "2020" in str(e.value)
+    assert len(e.value.rows) == 20 and e.value.n_rows == 50
+    assert e.value.folder in str(e.value) and spark.read.parquet(e.value.folder).count() == 50
     audit.assert_no_rows(bad.where(F.lit(False)))
-    s = audit.violation_summary(bad).first()
-    assert s["failed"] is True and s["n_rows"] == 1
 
 
 def test_all_true(spark):
