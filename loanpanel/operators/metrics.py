@@ -101,23 +101,29 @@ def portfolio_risk(staged_performance: DataFrame, staged_origination: DataFrame,
     every loan-month and keeps the other two rates on scored rows (NULL in
     months without any).
     """
-    return risk_rates(score_loan_months(staged_performance, staged_origination), population)
+    scored = score_loan_months(staged_performance, staged_origination)
+    return risk_rates(scored.where("scored") if population == "scored" else scored, population)
 
 
 def risk_rates(s: DataFrame, population: str = "scored") -> DataFrame:
-    """The three monthly rates from scored loan-months (see :func:`portfolio_risk`)."""
-    if population == "scored":
-        s = s.where("scored")
-        ever_bad = F.col("ever_bad_one_year_default")
-    elif population == "all":
-        ever_bad = F.when(F.col("scored"), F.col("ever_bad_one_year_default"))
-    else:
+    """The three monthly rates from scored loan-months (see :func:`portfolio_risk`).
+
+    Scored rows are picked while averaging.  A filter would reach down to the
+    version pick, which could then not be shared with the other metrics.
+    """
+    if population not in ("scored", "all"):
         raise ValueError("population must be 'scored' or 'all'")
-    return s.groupBy(MONTH).agg(
-        F.avg("curr_default").alias("current_default_rate"),
-        F.avg(ever_bad).alias("ever_bad_one_year_default_rate"),
-        F.avg("prediction").alias("predicted_ever_bad_one_year_default_rate"),
-    )
+
+    def rate(value: str) -> Column:
+        return F.avg(F.when(F.col("scored"), F.col(value)))
+
+    rates = s.groupBy(MONTH).agg(
+        (rate("curr_default") if population == "scored" else F.avg("curr_default"))
+        .alias("current_default_rate"),
+        rate("ever_bad_one_year_default").alias("ever_bad_one_year_default_rate"),
+        rate("prediction").alias("predicted_ever_bad_one_year_default_rate"),
+        F.count_if("scored").alias("n_scored"))
+    return (rates.where("n_scored > 0") if population == "scored" else rates).drop("n_scored")
 
 
 def monthly_segment_metrics(staged_performance: DataFrame, staged_origination: DataFrame) -> DataFrame:
@@ -140,26 +146,29 @@ def monthly_segment_metrics(staged_performance: DataFrame, staged_origination: D
                  F.avg("ever_bad_one_year_default").alias("ever_bad_one_year_default_rate")))
 
 
+def metrics_of(loan_months: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
+    """The five metric tables by name, from one row per loan-month and its scores."""
+    paid = interest_from_loan_months(loan_months)
+    return {
+        "m_principal": loan_months.groupBy(MONTH).agg(total_principal().alias("total_current_upb")),
+        "m_loans_number": loan_months.groupBy(MONTH).agg(F.count("loan_num").alias("total_loans")),
+        "m_loss": realized_losses(loan_months).groupBy(MONTH).agg(
+            F.sum("actual_loss").alias("total_monthly_loss")),
+        "m_interest": paid.groupBy(MONTH).agg(F.sum("paid_interest").alias("total_monthly_interest")),
+        "m_portfolio_risk": risk_rates(scored),
+    }
+
+
 def metric_tables(staged_performance: DataFrame, staged_origination: DataFrame) -> dict[str, DataFrame]:
-    """The five metric tables by name.
+    """The five metric tables straight from the staged tables.
 
     All five read one version pick of the panel (every column kept), so a
     plan that computes several of them shuffles the panel once for it and
     reuses that exchange.
     """
     lm = latest_loan_months(staged_performance)
-    scored = score_from_loan_months(lm, latest_month(staged_performance),
-                                    latest_loans(staged_origination, LOAN_ATTRIBUTES))
-    paid = interest_from_loan_months(lm)
-    return {
-        "m_principal": lm.groupBy(MONTH).agg(total_principal().alias("total_current_upb")),
-        "m_loans_number": lm.groupBy(MONTH).agg(F.count("loan_num").alias("total_loans")),
-        "m_loss": realized_losses(lm).groupBy(MONTH).agg(
-            F.sum("actual_loss").alias("total_monthly_loss")),
-        "m_interest": paid.groupBy(MONTH).agg(
-            F.sum("paid_interest").alias("total_monthly_interest")).orderBy(MONTH),
-        "m_portfolio_risk": risk_rates(scored),
-    }
+    return metrics_of(lm, score_from_loan_months(lm, latest_month(staged_performance),
+                                                 latest_loans(staged_origination, LOAN_ATTRIBUTES)))
 
 
 def metrics_long(tables: dict[str, DataFrame]) -> DataFrame:

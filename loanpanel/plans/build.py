@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanpanel.operators import metrics
-from loanpanel.operators.interest import interest_from_loan_months
 from loanpanel.operators.labels import latest_month
 from loanpanel.operators.quality import DECLARED_CHECKS, duplicate_keys, run_checks
 from loanpanel.operators.scoring import LOAN_ATTRIBUTES, score_from_loan_months
@@ -77,20 +76,9 @@ def build_metrics(wh: Warehouse, raw_orig: DataFrame, raw_perf: DataFrame,
         "loan_num", "month_reporting", "curr_default", "ever_bad_one_year_default"))
     predictions = wh.materialize("predictions", scored.where("scored").select(
         "loan_num", "month_reporting", "prediction"))
-    paid = interest_from_loan_months(lm)
-    month = "month_reporting"
-    built = {
-        "m_principal": lm.groupBy(month).agg(metrics.total_principal().alias("total_current_upb")),
-        "m_loans_number": lm.groupBy(month).agg(F.count("loan_num").alias("total_loans")),
-        "m_loss": metrics.realized_losses(lm).groupBy(month).agg(
-            F.sum("actual_loss").alias("total_monthly_loss")),
-        "m_interest": paid.groupBy(month).agg(
-            F.sum("paid_interest").alias("total_monthly_interest")).orderBy(month),
-        "m_portfolio_risk": metrics.risk_rates(scored),
-    }
     tables = {"stg_origination": stg_orig, "stg_performance": stg_perf,
               "actual_defaults": labels, "predictions": predictions}
-    tables.update({name: wh.materialize(name, df) for name, df in built.items()})
+    tables.update({name: wh.materialize(name, df) for name, df in metrics.metrics_of(lm, scored).items()})
     checks = wh.materialize("check_results", run_checks(tables, DECLARED_CHECKS))
     # On top of the declared suite: repeated loan-months in staged performance,
     # which the version pick resolves but which point at a faulty load.

@@ -75,3 +75,12 @@ def test_bucketed_build_path_does_not_shuffle_the_panel(spark, small_dir):
         assert "Exchange" not in physical(interest_from_loan_months(lm))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_summary_picks_versions_once(spark, small_dir):
+    df = reports.monthly_portfolio_summary_report(spark, small_dir)
+    df.collect()
+    final = physical(df).split("== Initial Plan ==")[0]
+    # The pick of whole rows is the only maximum that compares the last field of the layout.
+    picks = [l for l in final.splitlines() if "partial_max(struct(current_actual_upb" in l]
+    assert len(picks) == 1, final
