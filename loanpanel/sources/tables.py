@@ -137,9 +137,13 @@ class Warehouse:
         rows.select(*cols).write.insertInto(self.qualified(name))
 
     def load_snapshot(self, name: str, kind: str, rows: DataFrame) -> str:
-        """Create ``name`` and fill it with ``rows`` (all partitions at once)."""
+        """Create ``name`` and fill it with ``rows`` (all partitions at once).
+
+        Rows are first gathered by vintage, so a quarter gets one file, or a few
+        if it is large; adaptive execution splits a hot vintage over tasks.
+        """
         self.ensure_loan_table(name, kind)
-        self.append(name, rows)
+        self.append(name, rows.hint("rebalance", F.col("year"), F.col("quarter")))
         return self.qualified(name)
 
     def quarter_counts(self, name: str) -> DataFrame:

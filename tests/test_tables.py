@@ -29,6 +29,14 @@ def test_snapshot_round_trip(spark, small_dir, perf_wh):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
+def test_snapshot_gives_each_quarter_one_file(spark, small_dir):
+    wh = Warehouse(spark)
+    rows = read_table(spark, small_dir, "performance").repartition(12)
+    wh.load_snapshot("performance", "performance", rows)
+    files = wh.spark.table(wh.qualified("performance")).inputFiles()
+    assert len(files) == rows.select("year", "quarter").distinct().count()
+
+
 def test_reload_quarter_is_idempotent_and_scoped(spark, small_dir, perf_wh):
     before = counts(perf_wh, "performance")
     reload = read_table(spark, small_dir, "performance_reload")
