@@ -1,23 +1,24 @@
 """Line dedup by log templates: lines that recur across documents are dropped.
 
-Lines are read like log messages, through a tree of fixed depth:
-
-1. by the number of tokens,
-2. by the leading tokens,
-3. at the leaf, by the tokens that follow.
-
-Tokens with a digit are variable fields and count as one wildcard everywhere.
-At a leaf that holds more than one kind of line, a field may also vary without
-digits (a name, a title): the tokens after the lead are dealt into segments, and
-lines that agree on all segments but one share the template that has a wildcard
-in its place.  A line needs a token for each segment for that.
-
-A template that occurs in several documents is boilerplate or copied text.  It
-stays in the document with the smallest id and is dropped from all others, so
-nothing is lost to the corpus.  Lines shorter than ``min_tokens`` are ordinary
-speech too often and always stay, as do repeats inside one document.
-
-Only hashes of lines are shuffled, never their text, and a hot line is
+A line longer than ``LONG`` characters is read sentence by sentence, so an added
+word or a longer line around it cannot hide a copied passage.  A piece (a line, or
+a sentence of a long one) goes in two cases:
+
+* An earlier document has the same piece, word for word.  Short sentences are
+  ordinary speech, so inside a long line they must recur with a neighbour.
+* It is an instance of a template found in at least ``TEMPLATE_DOCS`` documents.
+  Pieces are read like log messages, through a tree: by the number of tokens, then
+  by the tokens of one of four parts.  At a leaf, a piece shares the template of
+  the first one there if ``EQUAL_SHARE`` of all tokens, and no fewer than
+  ``EQUAL_TOKENS``, are equal.  All other fields may vary.  Tokens with a digit
+  never count as equal, so rows of numbers are no template.
+
+A piece stays in the document with the smallest id and is dropped from all others,
+so nothing is lost to the corpus.  Lines with fewer than ``min_tokens`` tokens and
+``SHORT`` characters are ordinary speech too often and always stay, as do repeats
+inside one document.
+
+Only hashes are shuffled to find the pieces, never their text, and a hot line is
 combined before it moves.  Defined results: a NULL text stays NULL; rows with
 the same id count as one document; rows without an id come last in order and
 keep their place; extra columns pass through.
@@ -28,73 +29,124 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanpanel.llm.columns import SPACE, free_name, let
+from loanpanel.llm.columns import free_name, let, words_of
 from loanpanel.llm.shared_files import stored
 
-#: Depth of the tree below the token count, and the segments of a leaf's lines.
-LEAD, SEGMENTS = 3, 4
-VARIABLE = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
-
-
-def _line_keys(line: Column, min_tokens: int) -> Column:
-    """The hashes that place a line in the tree; NULL for a line that is too short."""
-    tokens = F.split(F.trim(F.regexp_replace(F.regexp_replace(line, VARIABLE, "<*>"), SPACE, " ")), " ")
-    return let(tokens, lambda ts: F.when(F.size(ts) >= min_tokens, let(
-        F.ceil((F.size(ts) - LEAD) / SEGMENTS).cast("int"), lambda n: F.struct(
-            F.xxhash64(F.size(ts), F.slice(ts, 1, LEAD)).alias("leaf"),
-            (F.size(ts) > LEAD + SEGMENTS).alias("long"),
-            F.array(*[F.xxhash64(F.slice(ts, n * k + (LEAD + 1), n))
-                      for k in range(SEGMENTS)]).alias("segments")))))
-
-
-def _recurring(keys: DataFrame, key: str) -> DataFrame:
-    """Keys found in more than one document, with the first of these documents."""
-    return (keys.groupBy(key).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-            .where(F.col("first") != F.col("last")).select(key, "first"))
+#: Characters beyond which a line is read by sentences, and a sentence needs no neighbour.
+LONG, ALONE = 200, 60
+#: Characters from which a line of few tokens is judged: a notice, or a script without spaces.
+SHORT = 20
+#: After a sentence of 20 characters or more; shorter ones belong to the next.
+SENTENCE_END = r"(?:(?<=[.!?]\x20)(?<=[^.!?]{20}..)|(?<=[。！？])(?<=[^。！？]{20}.))(?=.)"
+#: What makes a template: documents, equal tokens, and their share of all tokens.
+TEMPLATE_DOCS, EQUAL_TOKENS, EQUAL_SHARE = 3, 8, 0.8
+PARTS = 4
+BROADCAST_ROWS = 1_000_000
+VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+
+
+def _pieces(text: Column) -> Column:
+    """The lines of a text, long ones by sentence: ``line`` (its number) and ``text``."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
+        F.when(F.length(line) > LONG, F.split(line, SENTENCE_END)).otherwise(F.array(line)),
+        lambda piece: F.struct(i.alias("line"), piece.alias("text")))))
+
+
+def _exact_keys(pieces: Column, min_tokens: int) -> Column:
+    """Per piece, the hashes by which it recurs word for word."""
+    hashed = F.transform(pieces, lambda p: F.struct(
+        p["line"].alias("line"), F.xxhash64(p["words"]).alias("hash"),
+        ((F.size(p["words"]) < min_tokens) & (F.length(F.trim(p["text"])) < SHORT)).alias("short"),
+        (F.length(p["text"]) >= ALONE).alias("alone")))
+
+    def keys(hs: Column) -> Column:
+        def of(p: Column, i: Column) -> Column:
+            before, after = F.when(i > 0, F.get(hs, i - 1)), F.get(hs, i + 1)
+            beside = [F.when(q["line"] == p["line"], F.xxhash64(*pair)) for q, pair in (
+                (before, (before["hash"], p["hash"], F.lit(0))), (after, (p["hash"], after["hash"], F.lit(1))))]
+            single = ~before["line"].eqNullSafe(p["line"]) & ~after["line"].eqNullSafe(p["line"])
+            return (F.when(single & p["short"], F.array().cast("array<long>"))
+                    .when(single | p["alone"], F.array(p["hash"])).otherwise(F.array_compact(F.array(*beside))))
+        return F.transform(hs, of)
+
+    return let(hashed, keys)
+
+
+def _template_keys(piece: Column) -> Column:
+    """``parts``, the leaves of a piece in the tree, and ``marks``, a byte per token (NULL for a
+    variable one); NULL for a piece that is too short."""
+    def part(ts: Column, k: int) -> Column:
+        start, end = (F.floor(F.size(ts) * i / PARTS).cast("int") for i in (k, k + 1))
+        return F.xxhash64(F.size(ts), F.lit(k), F.slice(ts, start + 1, end - start))
+
+    tokens = F.when(piece["text"].rlike("[0-9]"), words_of(
+        F.regexp_replace(piece["text"], VARIABLE, "<*>"))).otherwise(piece["words"])
+    return F.when(F.size(piece["words"]) >= EQUAL_TOKENS, let(tokens, lambda ts: F.struct(
+        F.array(*[part(ts, k) for k in range(PARTS)]).alias("parts"),
+        F.transform(ts, lambda t: F.when(t != "<*>", F.xxhash64(t).bitwiseAND(127).cast("byte"))).alias("marks"))))
+
+
+def _small(keys: DataFrame, name: str) -> DataFrame:
+    """``keys`` stored, and sent to all tasks when they are few, so that what is joined to them stays in place."""
+    keys = stored(keys, name)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def _of_templates(placed: DataFrame) -> DataFrame:
+    """The pieces of templates, but for those in a template's first document."""
+    leaves = placed.where("template IS NOT NULL").select(
+        "id", "version", "rank", "position", "template.marks", F.explode("template.parts").alias("leaf"))
+    often = leaves.groupBy("leaf").count().where(F.col("count") >= TEMPLATE_DOCS).select("leaf")
+    shared = stored(leaves.join(_small(often, "common-leaves"), "leaf"), "leaves")
+    model = shared.groupBy("leaf").agg(F.min(F.struct("rank", "position", "marks")).alias("model"))
+    equal = F.size(F.filter(F.zip_with("marks", "model.marks", lambda a, b: a == b), lambda same: same))
+    alike = stored(shared.join(model, "leaf").where(
+        (equal >= EQUAL_TOKENS) & (equal >= EQUAL_SHARE * F.size("marks")))
+        .select("leaf", "id", "version", "rank", "position", F.col("model.rank").alias("first")), "alike")
+    wide = (alike.select("leaf", "rank").distinct().groupBy("leaf").count()
+            .where(F.col("count") >= TEMPLATE_DOCS).select("leaf"))
+    return alike.where(F.col("rank") > F.col("first")).join(wide, "leaf")
 
 
 def repeated_lines(docs: DataFrame, min_tokens: int = 4, id_column: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """The lines to drop: ``id``, ``version`` (hash of the row's text) and ``positions`` from 0."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("position"), _line_keys(line, min_tokens).alias("key"))), lambda x: x["key"].isNotNull())
+    """What to drop: ``id``, ``version`` (hash of the row's text) and ``positions`` of pieces, from 0."""
+    pieces = F.transform(_pieces(F.col(text)), lambda p: F.struct(
+        p["line"].alias("line"), p["text"].alias("text"), words_of(p["text"]).alias("words")))
+    found = let(pieces, lambda ps: F.arrays_zip(
+        _exact_keys(ps, min_tokens).alias("exact"), F.transform(ps, _template_keys).alias("template")))
     placed = stored(
         docs.where(F.col(text).isNotNull())
         .select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"),
                 F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("rank"),
-                F.explode(lines).alias("line"))
-        .select("id", "version", "rank", "line.position", "line.key.*")
-        .withColumn("whole", F.xxhash64("leaf", "segments")), "lines")
-    # Lines that recur as they are.
-    whole = placed.join(_recurring(placed, "whole"), "whole").where(F.col("rank") > F.col("first"))
-    # Leaves of several documents with more than one kind of line may have a varying segment.
-    long = placed.where("long")
-    mixed = (long.groupBy("leaf").agg(*[f(c).alias(f"{n}_{c}") for c in ("rank", "whole")
-                                          for n, f in (("min", F.min), ("max", F.max))])
-             .where("min_rank != max_rank AND min_whole != max_whole").select("leaf"))
-    wild = (long.join(mixed, "leaf").withColumn("template", F.explode(F.array(*[
-        F.xxhash64("leaf", F.lit(k), *[F.col("segments")[j] for j in range(SEGMENTS) if j != k])
-        for k in range(SEGMENTS)]))).select("id", "version", "rank", "position", "template"))
-    varying = wild.join(_recurring(wild, "template"), "template").where(F.col("rank") > F.col("first"))
+                F.posexplode(found).alias("position", "piece"))
+        .select("id", "version", "rank", "position", "piece.*"), "lines")
+    exact = placed.select("id", "version", "rank", "position", F.explode("exact").alias("key"))
+    # Keys of more than one document, with the first of these documents.
+    recurring = (exact.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+                 .where(F.col("first") != F.col("last")).select("key", "first"))
+    same = exact.join(_small(recurring, "recurring"), "key").where(F.col("rank") > F.col("first"))
     columns = ["id", "version", "position"]
-    return (whole.select(*columns).unionByName(varying.select(*columns))
+    return (same.select(*columns).unionByName(_of_templates(placed).select(*columns))
             .groupBy("id", "version").agg(F.collect_set("position").alias("positions")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_tokens: int = 4, id_column: str = "doc_id",
                         text: str = "text", dropped: str | None = None) -> DataFrame:
-    """``docs`` without the lines of recurring templates; ``dropped`` names an optional count column."""
+    """``docs`` without the lines and sentences that recur; ``dropped`` names an optional count column."""
     found = repeated_lines(docs, min_tokens, id_column, text)
     inside = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("key"),
                          F.xxhash64(text).alias("hash"))
     joined = inside.join(found, F.col("key").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("version")), "left")
 
-    def kept(lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "positions")
-        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+    def kept(pieces: Column) -> Column:
+        # A line feed follows the last piece that is left of a line.
+        return let(F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "positions"), lambda places: F.array_join(
+            F.transform(places, lambda i, k: F.concat(F.get(pieces, i)["text"], F.when(
+                F.get(pieces, F.get(places, k + 1))["line"] != F.get(pieces, i)["line"], "\n").otherwise(""))), ""))
 
     whole = F.col("doc")[text]
-    cleaned = F.when(F.col("positions").isNull(), whole).otherwise(let(F.split(whole, "\n"), kept))
+    cleaned = F.when(F.col("positions").isNull(), whole).otherwise(let(_pieces(whole), kept))
     columns = [cleaned.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns]
     if dropped:
         columns.append(F.coalesce(F.size("positions"), F.lit(0)).cast("long").alias(free_name(docs, dropped)))

@@ -95,6 +95,19 @@ def test_repeated_and_varying_lines_stay_once(spark, odd, empty):
     assert drop_repeated_lines(odd).count() == len(ODD) and drop_repeated_lines(empty).count() == 0
 
 
+def without_repeated_lines(spark, *texts: str) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(drop_repeated_lines(docs).collect())]
+
+
+def test_copied_passages_inside_long_lines_stay_once(spark):
+    said = [prose(i, 15) + ". " for i in range(100, 108)]
+    edited = [said[0].replace(" ", " new ", 1), *said[1:6], "Now " + said[6], said[7]]
+    inside = [prose(1, 20) + ". ", *said[2:6], prose(2, 20) + "."]
+    got = without_repeated_lines(spark, "".join(said), "".join(edited), "".join(inside) + "\nEnd")
+    assert got == ["".join(said), edited[0] + edited[6], inside[0] + inside[-1] + "\nEnd"]
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
     rng = random.Random(3)
