@@ -108,6 +108,16 @@ def test_copied_passages_inside_long_lines_stay_once(spark):
     assert got == ["".join(said), edited[0] + edited[6], inside[0] + inside[-1] + "\nEnd"]
 
 
+def test_lines_that_only_look_alike_stay(spark):
+    texts = ["12 34 56 78 90 11 22 33 44\nHe was born in London on 7 May",
+             "90 11 22 33 44 55 66 77 88\nHe was born in Paris on 4 May",
+             "55 66 77 88 99 10 20 30 40\nHe was born in Rome on 9 May"]
+    assert without_repeated_lines(spark, *texts) == texts
+    # Two documents do not make a template.
+    texts = [f"The old road to {town} is closed for all but the people who live on it" for town in ("Ulm", "Bonn")]
+    assert without_repeated_lines(spark, *texts) == texts
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
     rng = random.Random(3)
