@@ -118,6 +118,12 @@ def test_lines_that_only_look_alike_stay(spark):
     assert without_repeated_lines(spark, *texts) == texts
 
 
+def test_notices_and_lines_without_spaces_stay_once(spark):
+    chinese = "这条河从山上流下来经过城市然后一直流到东边的大海里去"
+    same = f"All rights reserved.\n{chinese}\nYes."
+    assert without_repeated_lines(spark, same, same) == [same, "Yes."]
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
     rng = random.Random(3)
