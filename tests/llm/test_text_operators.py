@@ -263,6 +263,16 @@ PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></hea
 {0}<aside>More</aside><div id=comments><p>Nice!</div><form>Mail <input></form><footer>&copy; x</footer></body></html>"""
 
 
+def test_recurring_parts_of_articles_stay(spark):
+    def texts(page, n):
+        rows = [(i, "http://h.example/", page.format(i % 5, prose(i, 9))) for i in range(n)]
+        return [r.text for r in sorted(extract_main_text(
+            spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+    assert texts("<article><div><h2>Summary</h2></div><p>{1}</article>", 6) == [f"Summary\n{prose(i, 9)}" for i in range(6)]
+    # Five headings in turn are no template, however many pages the host has.
+    assert texts("<div><h2>Part {0}</h2></div><p>{1}", 4000) == [f"Part {i % 5}\n{prose(i, 9)}" for i in range(4000)]
+
+
 def test_main_text_without_its_surroundings(spark):
     article = "<article><h1>A &amp; B</h1><p>One\n  <b>two</b>&eacute;<p>Three</article>"
     assert [b[2] for b in blocks_of(PAGE.format(article))] == ["A & B", "One twoé", "Three"]
