@@ -263,6 +263,15 @@ PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></hea
 {0}<aside>More</aside><div id=comments><p>Nice!</div><form>Mail <input></form><footer>&copy; x</footer></body></html>"""
 
 
+def test_names_of_the_whole_page_do_not_rule_out_its_article():
+    text = "<h1>Title</h1><p>The whole article</p><div class=share>Tell a friend</div>"
+    for page in ("<body class='single no-sidebar'><article>{}</article>", "<article class='post has-comments'>{}</article>",
+                 "<div class='content with-sidebar'>{}</div>", "<div class='menu-left'><article>{}</article></div><p>Home</p>",
+                 "<article>{}</article><div id=comments><article>A much longer comment than the article</article></div>"):
+        assert [b[2] for b in blocks_of(page.format(text))] == ["Title", "The whole article"], page
+    assert [b[2] for b in blocks_of("<div class=notice><p>All there is</div>")] == ["All there is"]
+
+
 def test_recurring_parts_of_articles_stay(spark):
     def texts(page, n):
         rows = [(i, "http://h.example/", page.format(i % 5, prose(i, 9))) for i in range(n)]
