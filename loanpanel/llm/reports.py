@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanpanel.llm.columns import hex_digest, read_table
 from loanpanel.llm.decontaminate import find_contamination
+from loanpanel.llm.embedding_groups import link_embeddings
 from loanpanel.llm.language import fit_languages, identify_language
 from loanpanel.llm.line_templates import drop_repeated_lines
 from loanpanel.llm.main_text import extract_main_text
@@ -99,3 +100,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def embedding_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors each embedding links with, and the group that it belongs to."""
+    return link_embeddings(read_table(spark, tables_dir, "embeddings"))
