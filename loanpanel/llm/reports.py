@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpanel.llm.collocations import mine_collocations
 from loanpanel.llm.columns import hex_digest, read_table
 from loanpanel.llm.decontaminate import find_contamination
 from loanpanel.llm.embedding_groups import link_embeddings
@@ -105,3 +106,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many vectors each embedding links with, and the group that it belongs to."""
     return link_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def collocations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that belong together most."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
