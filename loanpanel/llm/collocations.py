@@ -4,11 +4,11 @@
 and a bounded number of words, and writes them to the shared folder.  Texts are read once and
 never shuffled.
 
-*Counts.*  All phrases of one length are grown from the shards' intervals and their counts are
-summed across shards.  A phrase can only be frequent if it is so without its first and without
-its last word, so shards name no others.  They know the frequent shorter phrases from a bit
-table of bounded size.  A full table lets more phrases through, which the exact sums then drop;
-it never hides one.
+*Counts.*  Phrases are grown from the shards' intervals, one word at a time.  A phrase can only be
+frequent if it is so without its first and without its last word, so no others are grown.  The
+counts of one length are first summed by hash, which tells the shards through a bit table of
+bounded size what may be frequent.  Only that is spelled out and summed exactly.  Phrases that
+share a hash or a bit let more through, which the exact sums then drop; they never hide one.
 
 *Scores.*  What remains are frequent phrases only.  Their parts, extensions and scores are
 joins and sums of exact numbers.
@@ -20,18 +20,18 @@ rows count as often as they occur; a table without frequent phrases gives no row
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpanel.llm.encoder import slices_by_size
-from loanpanel.llm.phrase_index import PhraseIndex, longer_hash, word_hashes
+from loanpanel.llm.phrase_index import PhraseIndex, Phrases, longer_hash, word_hashes
 from loanpanel.llm.shared_files import new_folder, open_filesystem, stored
 from loanpanel.llm.word_arrays import byte_kinds, find_words
 
@@ -42,6 +42,10 @@ SHARD_WORDS = 4_000_000
 _BITS_EACH, _MOST_BITS = 16, 1 << 28
 #: Bits of one row of that table.
 _PIECE = 1 << 20
+#: Words for each part of the hashes that are summed in one task.
+_PART_WORDS = 1 << 22
+#: Bits within a part, and those at the end of a hash that are not used then.
+_PART_BITS, _UNUSED = 31, 33
 
 _KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -64,7 +68,7 @@ class _Shard:
         self.parts.append(marked)
 
     def index(self, depth: int) -> PhraseIndex:
-        return PhraseIndex.build(np.concatenate(self.parts), pa.array(self.numbers, pa.binary()), depth)
+        return PhraseIndex.build(np.concatenate(self.parts), list(self.numbers), depth)
 
 
 def write_shards(texts: DataFrame, depth: int, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -77,12 +81,12 @@ def write_shards(texts: DataFrame, depth: int, shard_words: int = SHARD_WORDS) -
         files, base = open_filesystem(folder)
         for lang, shard in shards.items():
             index = shard.index(depth)
-            name = f"{base}/{uuid.uuid4().hex}.npz"  # a repeated task's first files are never named
-            with files.open_output_stream(name) as target:
+            name = f"{uuid.uuid4().hex}.index"  # a repeated task's first files are never named
+            with files.open_output_stream(f"{base}/{name}") as target:
                 target.write(index.to_bytes())
             n = len(index.names)
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * n, "shard": [name] * n, "phrase": index.names.cast(pa.string()),
+                "lang": [lang] * n, "shard": [f"{folder}/{name}"] * n, "phrase": index.names,
                 "n": index.sizes[1:].astype(np.int64)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,77 +110,118 @@ def write_shards(texts: DataFrame, depth: int, shard_words: int = SHARD_WORDS) -
     return texts.mapInArrow(run, "lang string, shard string, phrase string, n long")
 
 
-def _seed(lang: str) -> np.uint64:
-    return np.uint64(xxhash.xxh64_intdigest(lang))
+def _seed(lang: str) -> np.ndarray:
+    """What the hashes of a language's phrases start from."""
+    return np.array([xxhash.xxh64_intdigest(lang)], np.uint64)
 
 
-def write_bits(phrases: DataFrame, length: int) -> tuple[str, int]:
-    """A table of bits that are set for ``phrases`` (``lang``, ``phrase``) of ``length`` words.
+@dataclass
+class _Table:
+    """Bits, in a folder, that are set for the hashes of all frequent phrases of one length."""
 
-    Returns its folder and its number of bits.
-    """
-    size = _PIECE
-    wanted = phrases.count() * _BITS_EACH
-    while size < min(wanted, _MOST_BITS):
-        size *= 2
+    folder: str
+    size: int
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = pc.split_pattern(batch.column(1), " ").flatten().dictionary_encode()
-            parts = word_hashes(words.dictionary)[words.indices.to_numpy()].reshape(-1, length)
-            langs = batch.column(0).dictionary_encode()
-            value = np.array([_seed(x) for x in langs.dictionary.to_pylist()], np.uint64)[langs.indices.to_numpy()]
-            for k in range(length - 1, -1, -1):
-                value = longer_hash(parts[:, k], value)
-            bit = (value % np.uint64(size)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(bit // _PIECE), pa.array(bit % _PIECE)], ["piece", "bit"])
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        files, base = open_filesystem(self.folder)
+        bits = np.zeros(self.size // 8, dtype=np.uint8)
+        table = pq.read_table(base, filesystem=files)
+        for piece, held in zip(table["piece"].to_pylist(), table["bits"]):
+            bits[piece * (_PIECE // 8):(piece + 1) * (_PIECE // 8)] = np.frombuffer(held.as_py(), np.uint8)
 
-    def fill(table: pa.Table) -> pa.Table:
-        bits = np.zeros(_PIECE, dtype=bool)
-        bits[table["bit"].to_numpy()] = True
-        return pa.table({"piece": table["piece"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        def has(value: np.ndarray) -> np.ndarray:
+            bit = (value >> np.uint64(_UNUSED)).astype(np.int64) % self.size
+            return (bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
-    folder = new_folder(phrases.sparkSession, "frequent-phrases")
-    (phrases.select("lang", "phrase").mapInArrow(places, "piece long, bit long").distinct()
-     .groupBy("piece").applyInArrow(fill, "piece long, bits binary").write.parquet(folder))
-    return folder, size
+        return has
 
 
-def read_bits(folder: str, size: int) -> np.ndarray:
-    files, base = open_filesystem(folder)
-    bits = np.zeros(size // 8, dtype=np.uint8)
-    table = pq.read_table(base, filesystem=files)
-    for piece, held in zip(table["piece"].to_pylist(), table["bits"]):
-        bits[piece * (_PIECE // 8):(piece + 1) * (_PIECE // 8)] = np.frombuffer(held.as_py(), np.uint8)
-    return bits
+def _grown(names: Iterable[str], langs: Iterable[str], tables: list[_Table],
+           longest: int) -> Iterator[tuple[str, PhraseIndex, Phrases]]:
+    """Phrases of each length in each shard; those that miss the table of their length do not grow."""
+    readers = [t.reader() for t in tables]
+    for name, lang in zip(names, langs):
+        files, path = open_filesystem(name)
+        with files.open_input_file(path) as source:
+            index = PhraseIndex.from_bytes(source.read())
+        for phrases in index.intervals(longest, _seed(lang)):
+            if phrases.length <= len(readers):
+                phrases.frequent = readers[phrases.length - 1](phrases.value)
+            else:
+                phrases.frequent = np.zeros(len(phrases.value), dtype=bool)
+            yield lang, index, phrases
 
 
-def grow_phrases(shards: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``n`` in each shard, for phrases of ``length`` words.
+def _hashes_of_words(frequent: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch["lang"].dictionary_encode()
+            seeds = np.concatenate([_seed(x) for x in langs.dictionary.to_pylist()] or [np.empty(0, np.uint64)])
+            value = longer_hash(word_hashes(batch["phrase"].cast(pa.binary()).to_pylist()), seeds[langs.indices])
+            yield pa.RecordBatch.from_arrays([pa.array((value >> np.uint64(_UNUSED)).astype(np.int64))], ["hash"])
 
-    Leaves out those that are not among ``shorter`` without their first or last word.
-    """
-    table, size = write_bits(shorter, length - 1)
+    return frequent.select("lang", "phrase").mapInArrow(run, "hash long")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = read_bits(table, size)
-        files, _ = open_filesystem(table)
 
-        def frequent(value: np.ndarray) -> np.ndarray:
-            bit = (value % np.uint64(size)).astype(np.int64)
-            return bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
+def _frequent_hashes(shards: DataFrame, words: int, tables: list[_Table], least: int) -> DataFrame:
+    """Hashes of the frequent phrases one word longer than those of the last of ``tables``.
+
+    Shards send sorted parts of hashes with their counts, a few bytes for each phrase.  The more
+    ``words`` there are, the more parts, so that a part stays small, and the more bits are compared.
+    """
+    length, parts = len(tables) + 1, 1
+    while parts * _PART_WORDS < words:
+        parts *= 2
+    # A hash begins with its part, then come the bits within the part.
+    width = parts.bit_length() - 1
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, name in zip(*(c.to_pylist() for c in batch.columns)):
-                with files.open_input_file(name) as source:
-                    index = PhraseIndex.from_bytes(source.read())
-                phrases, counts = index.phrases(length, _seed(lang), frequent)
-                for a in range(0, len(phrases), 100_000):
-                    part = phrases.slice(a, 100_000)
-                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(part), "phrase": part,
-                                                      "n": counts[a:a + 100_000]})
+            for _, _, phrases in _grown(batch["shard"].to_pylist(), batch["lang"].to_pylist(), tables, length):
+                if phrases.length < length:
+                    continue
+                order = np.argsort(phrases.value)
+                value, count = phrases.value[order] >> np.uint64(_UNUSED - width), phrases.count[order]
+                part = (value >> np.uint64(_PART_BITS)).astype(np.int64)
+                key = (value & np.uint64((1 << _PART_BITS) - 1)).astype(np.int32)
+                limits = np.searchsorted(part, np.arange(parts + 1)).astype(np.int32)
+                steps = np.diff(key, prepend=np.int32(0))
+                opens = limits[:-1][np.diff(limits) > 0]
+                steps[opens] = key[opens]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(parts)), pa.ListArray.from_arrays(limits, pa.array(steps)),
+                     pa.ListArray.from_arrays(limits, pa.array(count.astype(np.int32)))], ["part", "steps", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(x.values.to_numpy(), dtype=np.int64) for x in table["steps"]])
+        counts = np.concatenate([x.values.to_numpy() for x in table["counts"]])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+        totals = np.add.reduceat(counts[order].astype(np.int64), opens) if len(keys) else order
+        found = (table["part"][0].as_py() << _PART_BITS) + keys[opens][totals >= least]
+        return pa.table({"hash": found >> width})
+
+    return (shards.mapInArrow(send, "part long, steps array<int>, counts array<int>")
+            .groupBy("part").applyInArrow(add_up, "hash long"))
+
+
+def _table_of(hashes: DataFrame) -> _Table:
+    frequent = stored(hashes, "frequent-hashes")
+    size, wanted = _PIECE, frequent.count() * _BITS_EACH
+    while size < min(wanted, _MOST_BITS):
+        size *= 2
 
-    return shards.select("lang", "shard").mapInArrow(run, "lang string, phrase string, n long")
+    def fill(table: pa.Table) -> pa.Table:
+        bits = np.zeros(_PIECE, dtype=bool)
+        bits[table["bit"].to_numpy()] = True
+        return pa.table({"piece": table["piece"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    folder = new_folder(hashes.sparkSession, "frequent-phrases")
+    bit = F.col("hash") % size
+    (frequent.select((bit / _PIECE).cast("long").alias("piece"), (bit % _PIECE).alias("bit")).distinct()
+     .groupBy("piece").applyInArrow(fill, "piece long, bits binary").write.parquet(folder))
+    return _Table(folder, size)
 
 
 def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang: str = "lang", text: str = "text",
@@ -189,18 +234,31 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang: str
     texts = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = stored(write_shards(texts, longest, shard_words), "words")
+    sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
     shards = stored(words.select("lang", "shard").distinct(), "shards")
     shards = shards.repartition(max(1, shards.count()))  # a shard is little to read and much to work on
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    singles = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    singles = stored(singles.select("lang", "phrase", F.lit(1).alias("size"), "a"), "frequent-words")
+    tables = [_table_of(_hashes_of_words(singles))]
+    while len(tables) < longest:
+        tables.append(_table_of(_frequent_hashes(shards, total, tables, least)))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, index, phrases in _grown(batch["shard"].to_pylist(), batch["lang"].to_pylist(), tables, longest):
+                if phrases.length == 1:
+                    continue
+                chosen = np.flatnonzero(phrases.frequent)
+                for a in range(0, len(chosen), 100_000):
+                    part = chosen[a:a + 100_000]
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": [lang] * len(part), "phrase": index.text_of(phrases, part),
+                        "size": np.full(len(part), phrases.length, np.int32), "n": phrases.count[part].astype(np.int64)})
 
-    def frequent(counts: DataFrame, size: int) -> DataFrame:
-        total = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        return stored(total.select("lang", "phrase", F.lit(size).alias("size"), "a"), f"phrases-{size}")
-
-    found = last = frequent(words, 1)
-    for size in range(2, longest + 1):
-        last = frequent(grow_phrases(shards, last, size), size)
-        found = found.unionByName(last)
-    return found, words.groupBy("lang").agg(F.sum("n").alias("n"))
+    named = shards.mapInArrow(spell, "lang string, phrase string, size int, n long")
+    found = named.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    return stored(found.unionByName(singles), "phrases"), sizes
 
 
 def mine_collocations(docs: DataFrame, top: int = 2000, longest: int = 4, least: int = 30, scale: int = 2_000_000,
@@ -230,9 +288,9 @@ def mine_collocations(docs: DataFrame, top: int = 2000, longest: int = 4, least:
             .where(F.expr(f"wider is null or cast(wider as decimal(20, 0)) * 100 < cast(a as decimal(20, 0)) * {swallowed}"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     best_first = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    # The first ones of each part, then of the language, so that no task sorts a whole language.
-    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(1000))).orderBy(*best_first)
-    return (kept.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best_first)))
-            .where(F.col("rank") <= top).join(sizes, "lang")
+    # The first ones of each part, then of fewer parts, so that no task sorts a whole language.
+    for parts in (1024, 32, 1):
+        part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*best_first)
+        kept = kept.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    return (kept.join(sizes, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
