@@ -20,6 +20,7 @@ from loanpanel.functions.codes import (
     is_whole_number,
 )
 from loanpanel.functions.finance import monthly_payment
+from loanpanel.operators.interest import MONEY, MONEY_TOTAL
 from loanpanel.operators.labels import loan_window
 from loanpanel.operators.versions import latest_loan_months, latest_loans
 
@@ -30,11 +31,13 @@ CALIBRATION_BOUNDS = [0.0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2]
 
 
 def interest_shortfall(paid: DataFrame) -> DataFrame:
-    """Per loan: interest due, interest collected and the difference."""
-    return (paid.groupBy("loan_num")
-            .agg(F.sum("interest_due").alias("total_due"),
-                 F.sum("paid_interest").alias("total_paid"))
-            .withColumn("shortfall", F.col("total_due") - F.col("total_paid")))
+    """Per loan: interest due, interest collected and the difference, 0 if all was paid."""
+    totals = paid.groupBy("loan_num").agg(*[
+        F.sum(F.col(c).try_cast(MONEY)).cast(MONEY_TOTAL).alias(name)
+        for c, name in (("interest_due", "due"), ("paid_interest", "paid"))])
+    return totals.select("loan_num", F.col("due").cast("double").alias("total_due"),
+                         F.col("paid").cast("double").alias("total_paid"),
+                         (F.col("due") - F.col("paid")).cast("double").alias("shortfall"))
 
 
 def scorecard_calibration(scored: DataFrame, bounds: list[float] = CALIBRATION_BOUNDS) -> DataFrame:

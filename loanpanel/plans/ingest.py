@@ -28,6 +28,7 @@ from loanpanel.sources.archives import (
     parse_lines,
     unpack_archives,
     with_vintage,
+    without_byte_order_mark,
 )
 from loanpanel.sources.tables import Warehouse, fresh_name
 
@@ -78,7 +79,7 @@ def ingest_archives(wh: Warehouse, archives: DataFrame, run_date: dt.date = DEFA
     # One row per vintage quarter of the release: a few dozen values.
     winners = (winning_archives(inspected).join(report.drop("year", "quarter"), "archive_id")
                .orderBy("year", "quarter").collect())
-    mine = lines.where(F.col("archive_id").isin([r["archive_id"] for r in winners]))
+    mine = without_byte_order_mark(lines.where(F.col("archive_id").isin([r["archive_id"] for r in winners])))
     for kind, table, count in (("performance", perf_table, "perf_rows"),
                                ("origination", orig_table, "orig_rows")):
         rows = conform(parse_lines(mine, kind), kind, run_date=run_date).drop("archive_id", "line_no")

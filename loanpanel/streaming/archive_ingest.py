@@ -2,9 +2,9 @@
 
 Archives arrive as a stream (a table of delivered files or a landing folder
 read with ``binaryFile``).  Each micro-batch is handled with
-``foreachBatch``: its archives are validated, the last valid one received
-per vintage quarter is kept, and it replaces that quarter in the audit
-tables only if it was received after the archive already loaded there.  A
+``foreachBatch``: archives received after the one already loaded for their
+vintage quarter are read, and the last usable one replaces that quarter in the
+audit tables.  A
 small progress table, which only grows, records each archive loaded.
 
 Exactly-once effect: the stream's checkpoint makes a restarted query replay
@@ -27,9 +27,8 @@ from loanpanel.plans.ingest import (
     AUDIT_PERFORMANCE,
     audit_table_counts,
     ingest_archives,
-    winning_archives,
 )
-from loanpanel.sources.archives import DEFAULT_RUN_DATE, inspect_archives, member_check
+from loanpanel.sources.archives import DEFAULT_RUN_DATE, with_vintage
 from loanpanel.sources.tables import Warehouse
 
 PROGRESS_TABLE = "archive_progress"
@@ -46,21 +45,22 @@ def loaded_progress(wh: Warehouse) -> DataFrame:
 
 
 def ingest_batch(wh: Warehouse, batch: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> None:
-    """Load the archives of one micro-batch that are newer than those loaded."""
-    inspected = member_check(inspect_archives(batch))
-    winners = winning_archives(inspected)
-    done = loaded_progress(wh).select(
-        "year", "quarter", F.struct("received_at", "archive_id").alias("done"))
-    newer = (winners.join(done, ["year", "quarter"], "left")
-             .where(F.col("done").isNull()
-                    | (F.struct("received_at", "archive_id") > F.col("done"))))
-    # One row per vintage quarter touched by this batch.
-    todo = newer.select("year", "quarter", "archive_id", "received_at").collect()
-    if not todo:
+    """Load the archives of one micro-batch that are newer than those loaded.
+
+    The load itself reads every archive and decides which one of a quarter is usable, so
+    a damaged archive never hides a good one, in this batch or an earlier one.
+    """
+    order = F.struct("received_at", "archive_id")
+    done = loaded_progress(wh).select("year", "quarter", order.alias("done"))
+    newer = (with_vintage(batch).join(done, ["year", "quarter"], "left")
+             .where(F.col("done").isNull() | (order > F.col("done"))).select(*batch.columns))
+    # One entry per vintage quarter touched by this batch.
+    loaded = ingest_archives(wh, newer, run_date).quarters
+    if not loaded:
         return
-    chosen = wh.spark.createDataFrame([tuple(r) for r in todo], PROGRESS_SCHEMA)
-    ingest_archives(wh, batch.join(chosen.select("archive_id"), "archive_id", "left_semi"),
-                    run_date)
+    chosen = (wh.spark.createDataFrame(loaded, "year int, quarter int, archive_id bigint")
+              .join(newer.select("archive_id", "received_at"), "archive_id")
+              .select("year", "quarter", "archive_id", "received_at"))
     # Rows are only added, so a stop during the write cannot lose earlier progress.
     chosen.coalesce(1).write.mode("append").format("parquet").saveAsTable(wh.qualified(PROGRESS_TABLE))
 

@@ -88,6 +88,12 @@ def test_conform_truncates_toward_zero(spark):
     assert list(rows[1].asDict())[2:2 + len(ORIGINATION_FIELDS)] == [n for n, _ in ORIGINATION_FIELDS]
 
 
+def test_load_reads_the_first_field_behind_a_byte_order_mark(spark):
+    wh = Warehouse(spark)
+    ingest_archives(wh, archives_df(spark, [("x/historical_data_2021Q1.zip", good_zip())]))
+    assert sorted(r[0] for r in wh.read("audit_origination").select("credit_score").collect()) == [1, 710, 720]
+
+
 def test_ingest_replaces_quarter_and_reruns_cleanly(spark):
     perf_only = make_zip({"historical_data_time_2021Q2.txt": PERF_LINE.encode()})
     items = [("x/historical_data_2021Q1.zip", good_zip()),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from loanpanel.streaming.archive_ingest import ingest_state, start_archive_ingest
+import pytest
+
+from loanpanel.streaming.archive_ingest import ingest_batch, ingest_state, start_archive_ingest
 from loanpanel.streaming.release_watch import (
     first_pages,
     new_releases,
@@ -113,3 +115,18 @@ def test_landing_folder_stream_loads_archives(spark, tmp_path):
     q.awaitTermination()
     got = [(r["year"], r["quarter"], r["orig_rows"], r["perf_rows"]) for r in ingest_state(wh).collect()]
     assert got == [(2021, 1, 3, 2)]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_damaged_archive_never_replaces_a_good_one(spark, batches):
+    # Made up: a later archive of the same quarter whose member fails its checksum.
+    good = good_zip()
+    at = good.index(b"historical_data_2021Q1.txt") + 40
+    damaged = good[:at] + bytes(b ^ 255 for b in good[at:at + 8]) + good[at + 8:]
+    rows = archives_df(spark, [("a/historical_data_2021Q1.zip", good), ("b/historical_data_2021Q1.zip", damaged)])
+    wh = Warehouse(spark)
+    for table, kind in (("audit_origination", "origination"), ("audit_performance", "performance")):
+        wh.ensure_loan_table(table, kind)
+    for part in [rows] if batches == 1 else [rows.where("archive_id = 0"), rows.where("archive_id = 1")]:
+        ingest_batch(wh, part)
+    assert [tuple(r) for r in ingest_state(wh).collect()] == [(2021, 1, 0, 3, 2)]

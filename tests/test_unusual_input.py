@@ -34,13 +34,13 @@ def test_delinquency_buckets_of_long_and_odd_statuses(spark):
     assert [r[0] for r in got.collect()] == ["90+", "unknown", "30", "current", "reo", "unknown"]
 
 
-def test_label_cut_off_is_a_month_end(spark):
-    months = [dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+def test_label_cut_off_is_the_same_day_a_year_before(spark):
+    months = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
     df = spark.createDataFrame([("A", m, "0", None) for m in months],
                                "loan_num string, month_reporting date, current_delinquency_status string, "
                                "zero_balance_code string")
     got = label_defaults(df, F.lit(dt.date(2025, 2, 28))).orderBy("month_reporting").collect()
-    assert [r["ever_bad_one_year_default"] for r in got] == [0, None]
+    assert [r["ever_bad_one_year_default"] for r in got] == [0, None, None]
 
 
 def test_stream_reads_a_table_of_several_files(spark):
