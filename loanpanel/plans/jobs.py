@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanpanel.operators import audit, metrics, quality
 from loanpanel.operators.audit import AuditFailed
 from loanpanel.operators.refit import refit_scorecard
+from loanpanel.operators.training import train_default_model
 from loanpanel.plans import reports
 from loanpanel.plans.build import build_metrics
 from loanpanel.plans.ingest import audit_table_counts, ingest_archives, load_planned_release
@@ -335,6 +336,12 @@ def refit_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            staged_origination(spark, tables_dir))
 
 
+def train_default_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a new default model; its predictions for training and later test months."""
+    return train_default_model(Warehouse(spark), staged_performance(spark, tables_dir),
+                               staged_origination(spark, tables_dir))
+
+
 # -- streams -------------------------------------------------------------------
 def stream_release_watch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the release watch over the snapshot's pages as a stream, then report."""

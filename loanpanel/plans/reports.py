@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanpanel.operators import (
     analytics,
+    forecast,
+    histories,
     labels,
     metrics,
+    monitoring,
     release_review,
     scoring,
     staging,
@@ -203,3 +206,24 @@ def audit_loan_histories_report(spark: SparkSession, tables_dir: str) -> DataFra
     """Breaks in the monthly histories of reloaded loans."""
     return release_review.history_breaks(
         staging.stage_performance(read_table(spark, tables_dir, "performance_reload")))
+
+
+def monitor_scorecard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: how well the scorecard ranks loans, its log loss, and drift of its predictions."""
+    return monitoring.monitor_scorecard(scoring.score_loan_months(staged_performance(spark, tables_dir),
+                                                                  staged_origination(spark, tables_dir)))
+
+
+def forecast_delinquency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans expected in each state over the next twelve months, from last year's roll rates."""
+    return forecast.forecast_delinquency(staged_performance(spark, tables_dir))
+
+
+def time_to_default_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vintage quarter and age: loans at risk and the share that has defaulted by then."""
+    return histories.time_to_default(staged_performance(spark, tables_dir))
+
+
+def delinquency_spells_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spell of missed payments: when it began, how deep it went and how it ended."""
+    return histories.delinquency_spells(staged_performance(spark, tables_dir))
