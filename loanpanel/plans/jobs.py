@@ -19,6 +19,7 @@ from loanpanel.operators.refit import refit_scorecard
 from loanpanel.operators.training import train_default_model
 from loanpanel.plans import reports
 from loanpanel.plans.build import build_metrics
+from loanpanel.plans.incremental import build_mergeable_metrics, refresh_metrics
 from loanpanel.plans.ingest import audit_table_counts, ingest_archives, load_planned_release
 from loanpanel.plans.publish import EXCEPTION_SCHEMA, audit_and_publish, audit_reload
 from loanpanel.plans.refresh import METRIC_TABLE_NAMES, daily_release_refresh
@@ -309,6 +310,17 @@ def build_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.metrics_long({n: built.tables[n] for n in METRIC_TABLE_NAMES})
 
 
+def refresh_metrics_after_reload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the reloaded years and refresh the five metric tables, in long form."""
+    wh = published_warehouse(spark, tables_dir)
+    build_mergeable_metrics(wh)
+    # One value per reloaded vintage year.
+    years = [r["year"] for r in _reload_years(spark, tables_dir).collect()]
+    for table in ("performance", "origination"):
+        wh.replace_years(table, read_table(spark, tables_dir, f"{table}_reload"), years)
+    return metrics.metrics_long(refresh_metrics(wh, years))
+
+
 def run_declared_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure counts of the thirty declared checks on the built tables."""
     wh = Warehouse(spark)
