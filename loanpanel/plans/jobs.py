@@ -376,3 +376,14 @@ def stream_archive_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
                                  f"{wh.location}_checkpoint")
     query.awaitTermination()
     return ingest_state(wh)
+
+
+def stream_default_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the snapshot's loan-months as a stream, then report the alerts that stand."""
+    from loanpanel.streaming.archive_ingest import stream_table
+    from loanpanel.streaming.default_alerts import current_alerts, start_default_alerts
+
+    base = f"{shared_work_dir(spark)}/{Warehouse(spark).database}_alerts"
+    query = start_default_alerts(stream_table(spark, tables_dir, "performance"), f"{base}/alerts", f"{base}/checkpoint")
+    query.awaitTermination()
+    return current_alerts(spark, f"{base}/alerts")

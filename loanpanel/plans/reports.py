@@ -21,6 +21,7 @@ from loanpanel.operators import (
     staging,
     vintages,
 )
+from loanpanel.operators.as_known import figures_as_known
 from loanpanel.operators.interest import paid_interest
 from loanpanel.sources.snapshot import read_table, staged_origination, staged_performance
 
@@ -227,3 +228,9 @@ def time_to_default_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delinquency_spells_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every spell of missed payments: when it began, how deep it went and how it ended."""
     return histories.delinquency_spells(staged_performance(spark, tables_dir))
+
+
+def figures_as_known_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly loans, principal and losses as they were known on each load date."""
+    return figures_as_known(read_table(spark, tables_dir, "performance"),
+                            read_table(spark, tables_dir, "performance_reload"))
