@@ -22,6 +22,7 @@ from loanpanel.operators import (
     vintages,
 )
 from loanpanel.operators.as_known import figures_as_known
+from loanpanel.operators.drift import COMPARED, release_drift
 from loanpanel.operators.interest import paid_interest
 from loanpanel.sources.snapshot import read_table, staged_origination, staged_performance
 
@@ -234,3 +235,10 @@ def figures_as_known_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly loans, principal and losses as they were known on each load date."""
     return figures_as_known(read_table(spark, tables_dir, "performance"),
                             read_table(spark, tables_dir, "performance_reload"))
+
+
+def profile_release_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reloaded vintage quarter and column: quantiles, and the distance from published values."""
+    found = [release_drift(t, read_table(spark, tables_dir, t), read_table(spark, tables_dir, f"{t}_reload"))
+             for t in COMPARED]
+    return found[0].unionByName(found[1])
