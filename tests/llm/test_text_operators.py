@@ -292,3 +292,11 @@ def test_main_text_without_its_surroundings(spark):
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert got == {i: prose(i, 9) for i in range(8)} | {8: "", 9: "", 10: "Only this"}
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("odd_markup", ["<![foo]>", "<![ ", "<![", "<!foo", "<!", "<![if IE]>", "<!-", "<?x", "</", "<![CDATA["])
+def test_malformed_declarations_stop_no_page(odd_markup):
+    # Made-up pages with broken declarations in front of and behind a paragraph.
+    assert blocks_of(f"<p>One</p>{odd_markup}")[0][2] == "One"
+    if odd_markup.endswith(">"):
+        assert [b[2] for b in blocks_of(f"{odd_markup}<p>One</p>{odd_markup}<p>Two</p>")] == ["One", "Two"]
