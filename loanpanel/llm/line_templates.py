@@ -26,6 +26,8 @@ keep their place; extra columns pass through.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ LONG, ALONE = 200, 60
 #: Characters from which a line of few tokens is judged: a notice, or a script without spaces.
 SHORT = 20
 #: After a sentence of 20 characters or more; shorter ones belong to the next.
-SENTENCE_END = r"(?:(?<=[.!?]\x20)(?<=[^.!?]{20}..)|(?<=[。！？])(?<=[^。！？]{20}.))(?=.)"
+SENTENCE_END = r"(?<=[.!?]\x20)(?<=[^.!?]{20}..)(?=.)"
+#: The same for lines with full stops that no space follows.
+ANY_SENTENCE_END = r"(?:(?<=[.!?]\x20)(?<=[^.!?]{20}..)|(?<=[。！？])(?<=[^。！？]{20}.))(?=.)"
 #: What makes a template: documents, equal tokens, and their share of all tokens.
 TEMPLATE_DOCS, EQUAL_TOKENS, EQUAL_SHARE = 3, 8, 0.8
 PARTS = 4
@@ -45,10 +49,20 @@ BROADCAST_ROWS = 1_000_000
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
+def _has_any(text: Column, characters: str) -> Column:
+    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(c)) for c in characters])
+
+
+def _words(text: Column, spaces_only: Column) -> Column:
+    """``words_of(text)``; a text with no white space but spaces is split without a pattern."""
+    return F.when(spaces_only, F.array_remove(F.split(text, " "), "")).otherwise(words_of(text))
+
+
 def _pieces(text: Column) -> Column:
     """The lines of a text, long ones by sentence: ``line`` (its number) and ``text``."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
-        F.when(F.length(line) > LONG, F.split(line, SENTENCE_END)).otherwise(F.array(line)),
+        F.when(F.length(line) <= LONG, F.array(line)).when(_has_any(line, "。！？"), F.split(line, ANY_SENTENCE_END))
+        .otherwise(F.split(line, SENTENCE_END)),
         lambda piece: F.struct(i.alias("line"), piece.alias("text")))))
 
 
@@ -79,11 +93,13 @@ def _template_keys(piece: Column) -> Column:
         start, end = (F.floor(F.size(ts) * i / PARTS).cast("int") for i in (k, k + 1))
         return F.xxhash64(F.size(ts), F.lit(k), F.slice(ts, start + 1, end - start))
 
-    tokens = F.when(piece["text"].rlike("[0-9]"), words_of(
-        F.regexp_replace(piece["text"], VARIABLE, "<*>"))).otherwise(piece["words"])
+    # Each token's hash, 0 for a variable one.
+    tokens = F.when(piece["text"].rlike("[0-9]"), F.transform(
+        words_of(F.regexp_replace(piece["text"], VARIABLE, "<*>")),
+        lambda t: F.when(t != "<*>", F.xxhash64(t)).otherwise(F.lit(0)))).otherwise(F.transform(piece["words"], lambda t: F.xxhash64(t)))
     return F.when(F.size(piece["words"]) >= EQUAL_TOKENS, let(tokens, lambda ts: F.struct(
         F.array(*[part(ts, k) for k in range(PARTS)]).alias("parts"),
-        F.transform(ts, lambda t: F.when(t != "<*>", F.xxhash64(t).bitwiseAND(127).cast("byte"))).alias("marks"))))
+        F.transform(ts, lambda t: F.when(t != 0, t.bitwiseAND(127).cast("byte"))).alias("marks"))))
 
 
 def _small(keys: DataFrame, name: str) -> DataFrame:
@@ -111,8 +127,8 @@ def _of_templates(placed: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_tokens: int = 4, id_column: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """What to drop: ``id``, ``version`` (hash of the row's text) and ``positions`` of pieces, from 0."""
-    pieces = F.transform(_pieces(F.col(text)), lambda p: F.struct(
-        p["line"].alias("line"), p["text"].alias("text"), words_of(p["text"]).alias("words")))
+    pieces = let(~_has_any(F.col(text), "\t\v\f\r"), lambda spaces_only: F.transform(_pieces(F.col(text)), lambda p: F.struct(
+        p["line"].alias("line"), p["text"].alias("text"), _words(p["text"], spaces_only).alias("words"))))
     found = let(pieces, lambda ps: F.arrays_zip(
         _exact_keys(ps, min_tokens).alias("exact"), F.transform(ps, _template_keys).alias("template")))
     placed = stored(
