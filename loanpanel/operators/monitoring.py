@@ -62,8 +62,9 @@ def monitor_scorecard(scored: DataFrame) -> DataFrame:
     # One row per month from here on.
     shares = months.select("*", F.array(*[
         F.greatest(F.col(n) / F.col("rows"), F.lit(SMALLEST_SHARE)) for n in names]).alias("shares"))
-    first = F.first("shares").over(Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0))
+    every = shares.agg(F.array_sort(F.collect_list(F.struct(MONTH, "rows", "defaults", "log_loss", "shares"))).alias("months"))
+    beside_first = every.select(F.explode("months").alias("m"), F.get("months", F.lit(0))["shares"].alias("at_first"))
     moved = F.zip_with("shares", "at_first", lambda p, q: (p - q) * F.log(p / q))
-    return (shares.withColumn("at_first", first).join(ranking_quality(rows), MONTH, "left")
+    return (beside_first.select("m.*", "at_first").join(ranking_quality(rows), MONTH, "left")
             .select(MONTH, "rows", "defaults", "auc", "log_loss",
                     F.aggregate(moved, F.lit(0.0), lambda a, b: a + b).alias("psi")))

@@ -179,9 +179,8 @@ def score_from_loan_months(lm: DataFrame, latest: Column, loans: DataFrame,
 def align_predictions(labels: DataFrame, predictions: DataFrame, how: str = "inner") -> DataFrame:
     """Labels next to predictions of the same loan-month.
 
-    Both sides come from one loan-month panel; :func:`score_loan_months`
-    produces them side by side without this join, which is kept for tables
-    built separately.
+    For tables built separately, such as the predictions of two models;
+    :func:`score_loan_months` gives labels and predictions side by side without a join.
     """
     return labels.join(predictions, ["loan_num", "month_reporting"], how)
 

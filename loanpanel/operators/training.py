@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanpanel.operators.scoring import DEFAULT_SCORECARD, score_loan_months
+from loanpanel.operators.scoring import DEFAULT_SCORECARD, align_predictions, score_loan_months
 from loanpanel.sources.tables import Warehouse
 
 MONTH = "month_reporting"
@@ -84,3 +84,17 @@ def train_default_model(wh: Warehouse, staged_performance: DataFrame, staged_ori
     return PipelineModel.load(path).transform(examples).select(
         "loan_num", MONTH, "split", "label",
         F.least(F.greatest(chance, F.lit(MARGIN)), F.lit(1 - MARGIN)).alias("prediction"))
+
+
+def compare_models(examples: DataFrame, other: DataFrame) -> DataFrame:
+    """Mean log loss per ``split``: of the new model's ``examples``, and of the ``other`` predictions.
+
+    ``other`` has ``loan_num``, ``month_reporting`` and ``prediction``, such as ``predict_default`` gives.
+    """
+    both = align_predictions(examples, other.withColumnRenamed("prediction", "other"))
+
+    def loss(p: str) -> Column:
+        return F.avg(-F.when(F.col("label") == 1, F.log(p)).otherwise(F.log1p(-F.col(p))))
+
+    return both.groupBy("split").agg(F.count("*").alias("rows"), loss("prediction").alias("log_loss"),
+                                     loss("other").alias("other_log_loss"))

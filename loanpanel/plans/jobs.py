@@ -9,6 +9,7 @@ return a summary read back from the tables they changed.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from loanpanel.sources.export import export_metrics
 from loanpanel.sources.snapshot import read_table, staged_origination, staged_performance
 from loanpanel.sources.tables import Warehouse, shared_work_dir
 
+log = logging.getLogger(__name__)
+
 
 # -- audits ----------------------------------------------------------------
 def _reload_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,10 +292,16 @@ def ingest_archives_job(spark: SparkSession, tables_dir: str,
 
 
 def load_planned_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the planned release into fresh audit tables; the state of each planned quarter."""
+    """Load the planned release into fresh audit tables; the state of each planned quarter.
+
+    An incomplete release is logged as an error that names the quarters it lacks.
+    """
     # One row per vintage year.
     plan = [(r["year"], r["last_quarter"]) for r in plan_backfill_job(spark, tables_dir).collect()]
-    return load_planned_release(Warehouse(spark), plan, read_table(spark, tables_dir, "archives")).quarters
+    release = load_planned_release(Warehouse(spark), plan, read_table(spark, tables_dir, "archives"))
+    if release.absent:
+        log.error("release failed: no usable archive for %s", ", ".join(release.absent))
+    return release.quarters
 
 
 def audit_counts_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +339,10 @@ def run_declared_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily refresh on a copy of the published tables; the backfill plan."""
+    """Run the daily refresh on a copy of the published tables; the backfill plan.
+
+    A refresh that stops before it publishes is logged as an error with its reason.
+    """
     plan = plan_backfill_job(spark, tables_dir)
     if plan.isEmpty():
         return plan  # up to date: nothing to copy
@@ -339,6 +351,8 @@ def daily_release_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame
         wh, read_table(spark, tables_dir, "release_pages"),
         read_table(spark, tables_dir, "archives"),
         export_target=f"{wh.location}_serving")
+    if result.status != "published":
+        log.error("refresh failed (%s): %s", result.status, result.detail)
     return result.plan
 
 

@@ -8,8 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loanpanel.operators.scoring import score_loan_months
-from loanpanel.operators.training import fit_default_model, labelled_examples, train_default_model
+from loanpanel.operators.scoring import predict_default, score_loan_months
+from loanpanel.operators.training import compare_models, fit_default_model, labelled_examples, train_default_model
 from loanpanel.sources.snapshot import staged_origination, staged_performance
 from loanpanel.sources.tables import Warehouse
 
@@ -41,9 +41,11 @@ def test_saved_model_beats_the_scorecard_on_training_months(spark, sf_dir):
     perf, orig = staged_performance(spark, sf_dir), staged_origination(spark, sf_dir)
     wh = Warehouse(spark)
     found = train_default_model(wh, perf, orig)
-    old = score_loan_months(perf, orig).where("scored").select("loan_num", "month_reporting", F.col("prediction").alias("old"))
-    rows = found.where("split = 'train'").join(old, ["loan_num", "month_reporting"]).collect()
-    assert all(0 < r["prediction"] < 1 for r in rows)
-    assert mean_loss([(r["label"], r["prediction"]) for r in rows]) <= mean_loss([(r["label"], r["old"]) for r in rows])
+    train = [(r["label"], r["prediction"]) for r in found.where("split = 'train'").collect()]
+    assert all(0 < p < 1 for _, p in train)
+    losses = {r["split"]: r for r in compare_models(found, predict_default(perf, orig)).collect()}
+    assert losses["train"]["rows"] == len(train)
+    assert losses["train"]["log_loss"] == pytest.approx(mean_loss(train))
+    assert losses["train"]["log_loss"] <= losses["train"]["other_log_loss"]
     with pytest.raises(ValueError, match="old enough"):
         train_default_model(wh, perf.where("month_reporting > '2024-01-31'"), orig)

@@ -52,3 +52,9 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     expected = cur.fetchall()
     assert df.columns == [d[0] for d in cur.description]
     assert_same_rows(df.collect(), expected)
+
+
+def test_incomplete_release_is_logged_as_failed(spark, small_dir, caplog):
+    rows = jobs.load_planned_release_job(spark, small_dir).collect()
+    absent = [f"{r['year']}Q{r['quarter']}" for r in rows if r["state"] != "loaded"]
+    assert absent and all(name in caplog.text for name in absent)
