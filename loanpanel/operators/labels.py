@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpanel.functions.codes import is_default
+from loanpanel.functions.dates import shift_months
 from loanpanel.operators.versions import latest_loan_months
 
 DEFAULT_HORIZON = 12
@@ -45,7 +46,7 @@ def label_defaults(loan_months: DataFrame, latest: Column, horizon: int = DEFAUL
     w = loan_window(*partition)
     df = with_current_default(loan_months)
     ahead = F.max("curr_default").over(w.rowsBetween(1, horizon))
-    censored = F.col("month_reporting") > F.add_months(latest, -horizon)
+    censored = F.col("month_reporting") > shift_months(latest, -horizon)
     return df.withColumn("ever_bad_one_year_default",
                          F.when(~censored, ahead).cast("int"))
 
