@@ -1,24 +1,24 @@
 """Line dedup by log templates: lines that recur across documents are dropped.
 
-A line longer than ``LONG`` characters is read sentence by sentence, so an added
-word or a longer line around it cannot hide a copied passage.  A piece (a line, or
-a sentence of a long one) goes in two cases:
-
-* An earlier document has the same piece, word for word.  Short sentences are
-  ordinary speech, so inside a long line they must recur with a neighbour.
-* It is an instance of a template found in at least ``TEMPLATE_DOCS`` documents.
-  Pieces are read like log messages, through a tree: by the number of tokens, then
-  by the tokens of one of four parts.  At a leaf, a piece shares the template of
-  the first one there if ``EQUAL_SHARE`` of all tokens, and no fewer than
-  ``EQUAL_TOKENS``, are equal.  All other fields may vary.  Tokens with a digit
-  never count as equal, so rows of numbers are no template.
-
-A piece stays in the document with the smallest id and is dropped from all others,
+Every line is read sentence by sentence, so an added word or a longer line around it
+cannot hide a copied passage.  A sentence goes in two cases:
+
+* An earlier document has the same sentence, word for word.  Short sentences are
+  ordinary speech, so inside a line of several they must recur with a neighbour.
+* It is an instance of a template that an earlier document has, and that at least
+  ``TEMPLATE_DOCS`` documents have in all.  Sentences are read like log messages,
+  through a tree of fixed depth: by the number of tokens and of parts that may vary,
+  then by the first of ``PARTS`` equal parts that the template fixes, then by its other
+  fixed parts.  Two parts may vary, else one, if that leaves ``EQUAL_TOKENS`` tokens
+  fixed.  Each leaf is one template, so unrelated sentences never share one.  Tokens with
+  a digit are always variable and fix nothing, so rows of numbers are no template.
+
+A sentence stays in the document with the smallest id and is dropped from all others,
 so nothing is lost to the corpus.  Lines with fewer than ``min_tokens`` tokens and
 ``SHORT`` characters are ordinary speech too often and always stay, as do repeats
 inside one document.
 
-Only hashes are shuffled to find the pieces, never their text, and a hot line is
+Only hashes are shuffled to find the sentences, never their text, and a hot line is
 combined before it moves.  Defined results: a NULL text stays NULL; rows with
 the same id count as one document; rows without an id come last in order and
 keep their place; extra columns pass through.
@@ -27,6 +27,7 @@ keep their place; extra columns pass through.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,72 +35,68 @@ from pyspark.sql import functions as F
 from loanpanel.llm.columns import free_name, let, words_of
 from loanpanel.llm.shared_files import stored
 
-#: Characters beyond which a line is read by sentences, and a sentence needs no neighbour.
-LONG, ALONE = 200, 60
+#: Characters from which a sentence inside a line needs no neighbour.
+ALONE = 60
 #: Characters from which a line of few tokens is judged: a notice, or a script without spaces.
 SHORT = 20
 #: After a sentence of 20 characters or more; shorter ones belong to the next.
 SENTENCE_END = r"(?<=[.!?]\x20)(?<=[^.!?]{20}..)(?=.)"
 #: The same for lines with full stops that no space follows.
 ANY_SENTENCE_END = r"(?:(?<=[.!?]\x20)(?<=[^.!?]{20}..)|(?<=[。！？])(?<=[^。！？]{20}.))(?=.)"
-#: What makes a template: documents, equal tokens, and their share of all tokens.
-TEMPLATE_DOCS, EQUAL_TOKENS, EQUAL_SHARE = 3, 8, 0.8
-PARTS = 4
+#: What makes a template: documents, and fixed tokens.
+TEMPLATE_DOCS, EQUAL_TOKENS = 3, 8
+PARTS = 5
 BROADCAST_ROWS = 1_000_000
-VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: A token with a digit, between single spaces.
+VARIABLE = r"(?<![^\x20])[^\x200-9]*+[0-9][^\x20]*+"
 
 
 def _has_any(text: Column, characters: str) -> Column:
     return reduce(lambda a, b: a | b, [F.contains(text, F.lit(c)) for c in characters])
 
 
-def _words(text: Column, spaces_only: Column) -> Column:
-    """``words_of(text)``; a text with no white space but spaces is split without a pattern."""
-    return F.when(spaces_only, F.array_remove(F.split(text, " "), "")).otherwise(words_of(text))
-
-
 def _pieces(text: Column) -> Column:
-    """The lines of a text, long ones by sentence: ``line`` (its number) and ``text``."""
+    """The sentences of a text: ``line`` (its number) and ``text``."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
-        F.when(F.length(line) <= LONG, F.array(line)).when(_has_any(line, "。！？"), F.split(line, ANY_SENTENCE_END))
-        .otherwise(F.split(line, SENTENCE_END)),
+        F.when(_has_any(line, "。！？"), F.split(line, ANY_SENTENCE_END)).otherwise(F.split(line, SENTENCE_END)),
         lambda piece: F.struct(i.alias("line"), piece.alias("text")))))
 
 
 def _exact_keys(pieces: Column, min_tokens: int) -> Column:
-    """Per piece, the hashes by which it recurs word for word."""
+    """Per piece, its ``text`` and the ``keys`` by which it recurs word for word."""
     hashed = F.transform(pieces, lambda p: F.struct(
-        p["line"].alias("line"), F.xxhash64(p["words"]).alias("hash"),
-        ((F.size(p["words"]) < min_tokens) & (F.length(F.trim(p["text"])) < SHORT)).alias("short"),
-        (F.length(p["text"]) >= ALONE).alias("alone")))
+        p["line"].alias("line"), p["text"].alias("text"), F.xxhash64(p["text"]).alias("hash")))
 
-    def keys(hs: Column) -> Column:
-        def of(p: Column, i: Column) -> Column:
+    def of(hs: Column) -> Column:
+        def keys(p: Column, i: Column) -> Column:
             before, after = F.when(i > 0, F.get(hs, i - 1)), F.get(hs, i + 1)
             beside = [F.when(q["line"] == p["line"], F.xxhash64(*pair)) for q, pair in (
                 (before, (before["hash"], p["hash"], F.lit(0))), (after, (p["hash"], after["hash"], F.lit(1))))]
             single = ~before["line"].eqNullSafe(p["line"]) & ~after["line"].eqNullSafe(p["line"])
-            return (F.when(single & p["short"], F.array().cast("array<long>"))
-                    .when(single | p["alone"], F.array(p["hash"])).otherwise(F.array_compact(F.array(*beside))))
-        return F.transform(hs, of)
-
-    return let(hashed, keys)
-
-
-def _template_keys(piece: Column) -> Column:
-    """``parts``, the leaves of a piece in the tree, and ``marks``, a byte per token (NULL for a
-    variable one); NULL for a piece that is too short."""
-    def part(ts: Column, k: int) -> Column:
-        start, end = (F.floor(F.size(ts) * i / PARTS).cast("int") for i in (k, k + 1))
-        return F.xxhash64(F.size(ts), F.lit(k), F.slice(ts, start + 1, end - start))
-
-    # Each token's hash, 0 for a variable one.
-    tokens = F.when(piece["text"].rlike("[0-9]"), F.transform(
-        words_of(F.regexp_replace(piece["text"], VARIABLE, "<*>")),
-        lambda t: F.when(t != "<*>", F.xxhash64(t)).otherwise(F.lit(0)))).otherwise(F.transform(piece["words"], lambda t: F.xxhash64(t)))
-    return F.when(F.size(piece["words"]) >= EQUAL_TOKENS, let(tokens, lambda ts: F.struct(
-        F.array(*[part(ts, k) for k in range(PARTS)]).alias("parts"),
-        F.transform(ts, lambda t: F.when(t != 0, t.bitwiseAND(127).cast("byte"))).alias("marks"))))
+            short = (F.length(p["text"]) < SHORT) & (F.size(words_of(p["text"])) < min_tokens)
+            return F.struct(p["text"].alias("text"), F.when(F.length(p["text"]) >= ALONE, F.array(p["hash"])).when(
+                single, F.when(~short, F.array(p["hash"]))).otherwise(F.array_compact(F.array(*beside))).alias("keys"))
+        return F.transform(hs, keys)
+
+    return let(hashed, of)
+
+
+def _with_parts(pieces: DataFrame) -> DataFrame:
+    """``text`` replaced by ``parts``, hashes of its parts, and ``vary``, how many of them may differ
+    in a template; both are NULL where too few tokens would be fixed."""
+    read = pieces.withColumn("text", F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", VARIABLE, "<*>"))
+                             .otherwise(F.col("text")))
+    n = F.size("tokens")
+    read = (read.withColumn("tokens", F.split("text", " "))
+            .withColumn("fixed", n - F.when(
+                F.contains("text", F.lit("<*>")), n - F.size(F.array_remove("tokens", "<*>"))).otherwise(0)))
+    vary = (F.when(F.col("fixed") - F.ceil(n * 2 / PARTS) >= EQUAL_TOKENS, 2)
+            .when(F.col("fixed") - F.ceil(n / PARTS) >= EQUAL_TOKENS, 1).cast("byte"))
+    ends = [F.floor(n * k / PARTS).cast("int") for k in range(PARTS + 1)]
+    parts = F.array(*[F.xxhash64(n, F.lit(k), F.slice("tokens", ends[k] + 1, ends[k + 1] - ends[k]))
+                      for k in range(PARTS)])
+    return (read.withColumn("vary", vary).withColumn("parts", F.when(F.col("vary").isNotNull(), parts))
+            .drop("text", "tokens", "fixed"))
 
 
 def _small(keys: DataFrame, name: str) -> DataFrame:
@@ -108,36 +105,47 @@ def _small(keys: DataFrame, name: str) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def _leaves(first: Column) -> Column:
+    """The templates of a piece whose first fixed part has the number ``first``."""
+    def fixing(k: int, vary: int) -> Column:
+        return F.array(*[F.xxhash64(F.lit(vary), *[F.get("parts", F.lit(i)) for i in chosen])
+                         for chosen in combinations(range(PARTS), PARTS - vary) if chosen[0] == k])
+    leaves = F.when(F.lit(False), F.array().cast("array<long>"))
+    for vary in (1, 2):
+        for k in range(vary + 1):
+            leaves = leaves.when((first == k) & (F.col("vary") == vary), fixing(k, vary))
+    return leaves
+
+
 def _of_templates(placed: DataFrame) -> DataFrame:
     """The pieces of templates, but for those in a template's first document."""
-    leaves = placed.where("template IS NOT NULL").select(
-        "id", "version", "rank", "position", "template.marks", F.explode("template.parts").alias("leaf"))
-    often = leaves.groupBy("leaf").count().where(F.col("count") >= TEMPLATE_DOCS).select("leaf")
-    shared = stored(leaves.join(_small(often, "common-leaves"), "leaf"), "leaves")
-    model = shared.groupBy("leaf").agg(F.min(F.struct("rank", "position", "marks")).alias("model"))
-    equal = F.size(F.filter(F.zip_with("marks", "model.marks", lambda a, b: a == b), lambda same: same))
-    alike = stored(shared.join(model, "leaf").where(
-        (equal >= EQUAL_TOKENS) & (equal >= EQUAL_SHARE * F.size("marks")))
-        .select("leaf", "id", "version", "rank", "position", F.col("model.rank").alias("first")), "alike")
-    wide = (alike.select("leaf", "rank").distinct().groupBy("leaf").count()
-            .where(F.col("count") >= TEMPLATE_DOCS).select("leaf"))
-    return alike.where(F.col("rank") > F.col("first")).join(wide, "leaf")
+    nodes = placed.where("vary IS NOT NULL").select(
+        "id", "version", "rank", "position", "vary", "parts",
+        F.posexplode(F.slice("parts", F.lit(1), F.col("vary") + 1)).alias("first", "node"))
+    often = nodes.groupBy("node").count().where(F.col("count") >= TEMPLATE_DOCS).select("node")
+    leaves = nodes.join(_small(often, "common-nodes"), "node").select(
+        "id", "version", "rank", "position", F.explode(_leaves(F.col("first"))).alias("leaf"))
+    templates = (leaves.select("leaf", "rank").distinct().groupBy("leaf")
+                 .agg(F.count("*").alias("docs"), F.min("rank").alias("earliest"))
+                 .where(F.col("docs") >= TEMPLATE_DOCS).select("leaf", "earliest"))
+    return leaves.join(_small(templates, "templates"), "leaf").where(F.col("rank") > F.col("earliest"))
 
 
 def repeated_lines(docs: DataFrame, min_tokens: int = 4, id_column: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """What to drop: ``id``, ``version`` (hash of the row's text) and ``positions`` of pieces, from 0."""
-    pieces = let(~_has_any(F.col(text), "\t\v\f\r"), lambda spaces_only: F.transform(_pieces(F.col(text)), lambda p: F.struct(
-        p["line"].alias("line"), p["text"].alias("text"), _words(p["text"], spaces_only).alias("words"))))
-    found = let(pieces, lambda ps: F.arrays_zip(
-        _exact_keys(ps, min_tokens).alias("exact"), F.transform(ps, _template_keys).alias("template")))
-    placed = stored(
+    # Words are compared, not the white space between them.
+    plain = ~_has_any(F.col(text), "\t\v\f\r") & ~F.contains(F.col(text), F.lit("  "))
+    pieces = let(plain, lambda spaced: F.transform(_pieces(F.col(text)), lambda p: F.struct(
+        p["line"].alias("line"),
+        F.when(spaced, F.trim(p["text"])).otherwise(F.array_join(words_of(p["text"]), " ")).alias("text"))))
+    placed = stored(_with_parts(
         docs.where(F.col(text).isNotNull())
         .select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"),
                 F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("rank"),
-                F.posexplode(found).alias("position", "piece"))
-        .select("id", "version", "rank", "position", "piece.*"), "lines")
-    exact = placed.select("id", "version", "rank", "position", F.explode("exact").alias("key"))
+                F.posexplode(_exact_keys(pieces, min_tokens)).alias("position", "piece"))
+        .select("id", "version", "rank", "position", "piece.*")), "lines")
+    exact = placed.select("id", "version", "rank", "position", F.explode("keys").alias("key"))
     # Keys of more than one document, with the first of these documents.
     recurring = (exact.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
                  .where(F.col("first") != F.col("last")).select("key", "first"))
