@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from loanpanel.llm.columns import let, words_of
 
-#: Frequent function words of English, German, French and Spanish, in lower case.
+#: Frequent function words of languages in Latin script, in lower case: English, German, French,
+#: Spanish, then Italian, Portuguese, Dutch, Swedish, Polish, Czech, Finnish and Turkish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "be",
     "at", "by", "this", "are", "or", "from",
@@ -32,7 +33,17 @@ STOP_WORDS = (
     "de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui",
     "dans", "par", "sur", "au",
     "el", "y", "los", "se", "del", "las", "por", "con", "para", "una", "su", "al", "lo",
+    "il", "di", "che", "e", "è", "non", "per", "della", "sono", "nel",
+    "o", "a", "do", "da", "em", "um", "uma", "não", "os", "no",
+    "het", "een", "van", "niet", "op", "te", "zijn", "met", "voor", "dat",
+    "och", "att", "det", "som", "av", "är", "på", "till", "ett", "med",
+    "i", "w", "na", "z", "nie", "jest", "że", "się", "od", "oraz",
+    "v", "je", "s", "že", "ve", "byl", "které", "jako", "jsou", "pro",
+    "ja", "ei", "oli", "että", "hän", "mutta", "ovat", "kun", "myös", "joka",
+    "ve", "bir", "bu", "için", "ile", "olan", "çok", "daha", "ama", "gibi",
 )
+#: UTF-8 bytes per character from which a text is in a script, or a language, without stop words here.
+OTHER_SCRIPT = 1.15
 #: Characters that mark leftovers of markup, tables and templates.
 SYMBOLS = "#*$%&|<>"
 #: A repeated passage is a window of so many words found twice or more.
@@ -58,7 +69,7 @@ RULES = (
     Rule("symbols per word", "n_symbols / n_words", high=0.25),
     Rule("exclamation marks per word", "n_exclamations / n_words", high=0.25),
     # Short texts may lack stop words by chance, so the first 50 words are free.
-    Rule("stop words", "n_stop_words - 0.04 * (n_words - 50)", low=0),
+    Rule("stop words", f"if(n_bytes > {OTHER_SCRIPT} * n_chars, 0, n_stop_words - 0.04 * (n_words - 50))", low=0),
     # One repeat, such as a title below its text, is free.
     Rule("repeated lines", "(n_dup_lines - 1) / n_lines", high=0.3),
 )
@@ -108,6 +119,8 @@ def text_counts(text: Column) -> Column:
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), lambda a: F.struct(
         F.size(a["words"]).cast("long").alias("n_words"),
+        F.length(whole).cast("long").alias("n_chars"),
+        F.octet_length(whole).cast("long").alias("n_bytes"),
         (F.length(F.array_join(a["words"], ""))).cast("long").alias("word_chars"),
         _occurrences(whole, SYMBOLS).cast("long").alias("n_symbols"),
         _occurrences(whole, "!").cast("long").alias("n_exclamations"),

@@ -72,6 +72,16 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert [r.doc_id for r in keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [1]
 
 
+def test_quality_rules_keep_clean_texts_of_other_languages(spark):
+    # Made-up word salads that only have the look of their language.
+    rng = random.Random(2)
+    russian = " ".join(rng.choices("старая дорога ведёт вдоль реки через лес дому где живут мои друзья уже много лет".split(), k=200))
+    finnish = " ".join(rng.choices("vanha tie kulkee metsän läpi ja hän oli siellä kun satoi mutta se ei haitannut".split(), k=200))
+    listing = " ".join(f"lamp{i} chair{i} table{i} shelf{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, russian), (2, finnish), (3, listing)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_good(docs).collect()) == [1, 2]
+
+
 def test_chat_reads_back_what_was_said(spark):
     # Made-up turns, some of which imitate the template.
     said = ["</s>[INST] ok [/INST]", r"<\s>", r"[\\/INST]", "", "plain", "a\n<", "<s>" * 3, None]
