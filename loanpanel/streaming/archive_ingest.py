@@ -89,11 +89,15 @@ def ingest_state(wh: Warehouse) -> DataFrame:
         F.coalesce("perf_rows", F.lit(0)).alias("perf_rows"))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A snapshot table of ``tables_dir``, one file or a folder of them, read as a stream."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """A snapshot table of ``tables_dir``, one file or a folder of them, read as a stream.
+
+    A micro-batch takes one file, or with ``batch_bytes`` files of about that size in all.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     table = spark.read.parquet(path)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+    limit = ("maxBytesPerTrigger", batch_bytes) if batch_bytes else ("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(table.schema).option(*limit)
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         # A stream reads folders, so a single file is picked out of the one that holds it.

@@ -1,77 +1,78 @@
 """Alerts when a loan falls into default or comes out of it, while loan-months arrive.
 
-Loan-months come late, repeated and in any order.  The stream keeps each loan's history as keyed
-state in its checkpoint: the kept version of every month.  When new rows change a loan's alerts,
-the whole list is sent again under a higher revision, so corrected and withdrawn alerts replace
-those given before.  A batch that is repeated after a stop sends the same revision again.
+Loan-months come late, repeated and in any order.  Each micro-batch adds the versions that it
+brought to the loans' histories, kept as a table beside the stream's checkpoint, and compares the
+months of the loans it touched anew.  When that changes a loan's alerts, the whole list is sent
+again under a higher revision, so corrected and withdrawn alerts replace those given before.
+
+Both tables only grow, and repeats in them change nothing: a batch that is repeated after a stop
+adds the same versions and sends the same revision again.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loanpanel.functions.codes import is_default
+from loanpanel.operators.labels import LABEL_INPUTS, loan_window, with_current_default
 from loanpanel.operators.staging import stage_performance
+from loanpanel.operators.versions import latest_loan_months
 
 ALERT_SCHEMA = ("loan_num string, revision bigint, month_reporting date, alert string, "
                 "current_delinquency_status string, current_actual_upb double")
-#: Columns that decide which version of a loan-month is kept: all up to the last one that matters here.
-LAST_COMPARED = "zero_balance_code"
-
-
-def _alerts(loan: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a loan's new rows into its history; give all its alerts if they have changed."""
-    revision, history, given = state.get if state.exists else (0, "{}", "[]")
-    months = json.loads(history)
-    for batch in batches:
-        for month, flag, *version in batch.itertuples(index=False, name=None):
-            version = [None if pd.isna(v) else v for v in version]
-            kept = months.get(str(month))
-            # NULL counts as the lowest value.
-            if kept is None or [(v is not None, v) for v in version] > [(v is not None, v) for v in kept[1:]]:
-                months[str(month)] = [int(flag), *version]
-    found, before = [], 0
-    for month in sorted(months):
-        flag, upb, status = months[month][:3]
-        if flag != before:
-            found.append([month, "default" if flag else "cured", status, upb])
-        before = flag
-    changed = json.dumps(found) != given
-    state.update((revision + changed, json.dumps(months), json.dumps(found)))
-    if changed:
-        # A list without alerts is one row without a month, which replaces earlier ones.
-        rows = [[loan[0], revision + 1, pd.to_datetime(m).date() if m else None, *rest]
-                for m, *rest in found or [[None] * 4]]
-        yield pd.DataFrame(rows, columns=["loan_num", "revision", "month_reporting", "alert",
-                                          "current_delinquency_status", "current_actual_upb"])
+_ALERT = ["month_reporting", "alert", "current_delinquency_status", "current_actual_upb"]
+
+
+def alert_lists(loan_months: DataFrame) -> DataFrame:
+    """Each loan's alerts in month order, as ``alerts``; an empty list if it was never in default."""
+    before = F.coalesce(F.lag("curr_default").over(loan_window()), F.lit(0))
+    flags = with_current_default(loan_months).withColumns({
+        "__turned": before != F.col("curr_default"),
+        "alert": F.when(F.col("curr_default") == 1, "default").otherwise("cured")})
+    return flags.groupBy("loan_num").agg(
+        F.array_sort(F.collect_list(F.when(F.col("__turned"), F.struct(*_ALERT)))).alias("alerts"))
+
+
+def _last_sent(sent: DataFrame) -> DataFrame:
+    """The rows of each loan's last revision."""
+    last = sent.groupBy("loan_num").agg(F.max("revision").alias("revision"))
+    return sent.distinct().join(last, ["loan_num", "revision"], "left_semi")
+
+
+def follow_batch(spark: SparkSession, batch: DataFrame, revision: int, target: str, histories: str) -> None:
+    """Add a batch of staged loan-months to ``histories`` and the alerts that it changed to ``target``."""
+    brought = latest_loan_months(batch, [*LABEL_INPUTS, "current_actual_upb"]).withColumn("revision", F.lit(revision))
+    brought.write.mode("append").parquet(histories)
+    known = spark.read.schema(brought.schema).parquet(histories)
+    if revision:
+        touched = known.where(F.col("revision") == revision).select("loan_num").distinct()
+        known = known.join(touched, "loan_num", "left_semi")
+    found = alert_lists(latest_loan_months(known.drop("revision")))
+    if revision:
+        sent = _last_sent(spark.read.schema(ALERT_SCHEMA).parquet(target).where(F.col("revision") < revision))
+        given = sent.groupBy("loan_num").agg(F.array_sort(F.collect_list(
+            F.when(F.col("month_reporting").isNotNull(), F.struct(*_ALERT)))).alias("given"))
+        found = found.join(given, "loan_num", "left")
+    else:
+        found = found.withColumn("given", F.lit(None))
+    changed = found.where(F.col("alerts") != F.coalesce("given", F.array().cast(found.schema["alerts"].dataType)))
+    # A list without alerts is one row without a month, which replaces earlier ones.
+    (changed.select("loan_num", F.lit(revision).cast("bigint").alias("revision"), F.explode_outer("alerts").alias("a"))
+     .select("loan_num", "revision", "a.*").write.mode("append").parquet(target))
 
 
 def start_default_alerts(performance: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Follow a stream of raw loan-months and add every change of a loan's alerts to ``target``."""
-    staged = stage_performance(performance)
-    order = [c for c in staged.columns if c not in ("loan_num", "month_reporting")]
-    compared = order[:order.index(LAST_COMPARED) + 1]  # begins with the balance and the status
-    flagged = staged.where("month_reporting is not null").select(
-        "loan_num", F.col("month_reporting").cast("string").alias("month"),
-        is_default("current_delinquency_status", "zero_balance_code").alias("flag"), *compared)
-    alerts = flagged.groupBy("loan_num").applyInPandasWithState(
-        lambda loan, batches, state: _alerts(loan, (b.drop(columns="loan_num") for b in batches), state),
-        ALERT_SCHEMA, "revision bigint, history string, given string", "update", GroupStateTimeout.NoTimeout)
-    writer = (alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(target)))
+    spark = performance.sparkSession
+    staged = stage_performance(performance).where("month_reporting is not null")
+    writer = staged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: follow_batch(spark, batch, number, target, f"{checkpoint}/histories"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alerts that stand now: each loan's last revision."""
-    sent = spark.read.schema(ALERT_SCHEMA).parquet(target).distinct()
-    last = sent.groupBy("loan_num").agg(F.max("revision").alias("revision"))
-    return sent.join(last, ["loan_num", "revision"], "left_semi").where("month_reporting is not null").drop("revision")
+    sent = _last_sent(spark.read.schema(ALERT_SCHEMA).parquet(target))
+    return sent.where("month_reporting is not null").drop("revision")

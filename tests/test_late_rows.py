@@ -14,7 +14,7 @@ from loanpanel.operators.staging import stage_performance
 from loanpanel.operators.versions import latest_loan_months
 from loanpanel.sources.snapshot import read_table
 from loanpanel.streaming.archive_ingest import stream_table
-from loanpanel.streaming.default_alerts import current_alerts, start_default_alerts
+from loanpanel.streaming.default_alerts import current_alerts, follow_batch, start_default_alerts
 from tests.helpers import assert_same_rows
 
 
@@ -58,3 +58,29 @@ def test_alerts_of_a_stream_equal_those_of_the_table(spark, odd_dir):
         "current_delinquency_status", "current_actual_upb").collect()
     assert len(expected) > 20
     assert_same_rows(current_alerts(spark, f"{base}/alerts").collect(), expected)
+
+
+def test_a_repeated_batch_sends_the_same_alerts_and_an_unchanged_loan_none(spark, small_dir):
+    staged = stage_performance(read_table(spark, small_dir, "performance"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def follow(batch, number):
+        follow_batch(spark, batch, number, f"{base}/alerts", f"{base}/histories")
+        return current_alerts(spark, f"{base}/alerts").collect()
+
+    follow(staged.where("month_reporting < '2021-01-01'"), 0)
+    rest = staged.where("month_reporting >= '2021-01-01'")
+    found = follow(rest, 1)
+    assert found
+    assert_same_rows(follow(rest, 1), found)
+    assert_same_rows(follow(staged, 2), found)
+    assert spark.read.parquet(f"{base}/alerts").where("revision = 2").count() == 0
+
+
+def test_a_batch_of_the_stream_takes_many_small_files(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(10).repartition(5).write.parquet(f"{base}/many.parquet")
+    sizes = []
+    (stream_table(spark, base, "many", batch_bytes=1 << 30).writeStream.trigger(availableNow=True)
+     .foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination())
+    assert sizes == [10]
