@@ -36,6 +36,13 @@ def test_version_pick_combines_before_the_shuffle(spark, small_dir):
     assert any("partial_max" in l for l in lines[exchange + 1:])
 
 
+def test_version_pick_sorts_narrow_rows(spark, small_dir):
+    # Seldom filled columns are one value before rows are sorted, not a dozen in every row.
+    lines = physical(latest_loan_months(staged_performance(spark, small_dir))).splitlines()
+    last_sort = max(i for i, l in enumerate(lines) if "Sort [loan_num" in l)
+    assert any("AS __with_mi_recoveries" in l for l in lines[last_sort + 1:])
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = physical(reports.monthly_principal_report(spark, small_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)

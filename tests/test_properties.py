@@ -145,3 +145,16 @@ def test_prefix_pick_equals_full_pick(spark, rows):
         cols = part.columns
         assert sorted(map(tuple, part.collect()), key=str) == \
             sorted(map(tuple, full.select(*cols).collect()), key=str)
+
+
+def test_seldom_filled_columns_keep_the_order_of_versions(spark):
+    ddl = ("loan_num string, zero_balance_code string, zero_balance_effective_date string, "
+           "mi_recoveries double, net_sale_proceeds double, eltv double")
+    values = [None, 0.0, 1.0]
+    rows = [(f"L{i % 40}", (None, "01")[i % 2], (None, "202401")[i // 2 % 2], values[i // 5 % 3], values[i // 7 % 3],
+             values[i // 3 % 3]) for i in range(400)]
+    expected = {}
+    for loan, *version in rows:
+        expected[loan] = max(expected.get(loan, []), [(True, v) if v is not None else (False,) for v in version])
+    got = latest_versions(spark.createDataFrame(rows, ddl), ["loan_num"]).collect()
+    assert {r[0]: [(True, v) if v is not None else (False,) for v in r[1:]] for r in got} == expected
