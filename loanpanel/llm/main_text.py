@@ -7,10 +7,14 @@ fill a branch alike, the entropy of both is low and the branch is template; when
 each page fills it in its own way, entropy is high and the branch carries the
 page.  Branches of low importance are taken out of every page of the host.
 
+An ``article`` (else ``main``) is one branch, filled with all that it holds.  One that
+its host's pages fill alike, such as a teaser, gives way to a longer text in other
+articles of the page, else outside.  One that changes from page to page stays whole: no heading
+in it is taken out for being alike on many pages.
+
 Names settle what entropy cannot: a menu or an advert may change from page to
 page.  Branches called navigation, advert, comments and the like have no
-importance, and an ``article`` (else ``main``) has all there is: none of its
-branches is taken out for being alike on many pages.  Names say nothing about the
+importance.  Names say nothing about the
 page as a whole, so they do not count on ``html``, ``body``, ``main`` and ``article``, nor in
 ``no-sidebar`` or ``has-comments``, nor on a container around the page's only article.
 
@@ -28,7 +32,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -68,24 +72,28 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPACE = re.compile(r"\s+")
 
 
+#: Branch, kind, text, and the path within the article that ends the branch.
+Block = tuple[str, int, str, str]
+
+
 class _Page(HTMLParser):
-    """Collects a page's blocks (branch, kind, text) by what speaks against them: nothing, the name of a
-    container around their article, or a name that rules them out."""
+    """Collects a page's blocks (branch, kind, text, path within the article that ends the branch) by what
+    speaks against them: nothing, the name of a container around their article, or a name that rules them out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, branch name, kind (0 plain, 1 main, 2 article), and what speaks against
-        # them: 0 to 2 as in ``blocks``, 3 an element that never holds the article.
-        self.open: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
-        self.blocks: tuple[list[tuple[str, int, str]], ...] = ([], [], [])
+        # Open elements: tag, branch name, path within the article, kind (0 plain, 1 main, 2 article), and
+        # what speaks against them: 0 to 2 as in ``blocks``, 3 an element that never holds the article.
+        self.open: list[tuple[str, str, str, int, int]] = [("", "", "", 0, 0)]
+        self.blocks: tuple[list[Block], ...] = ([], [], [])
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         self.text = []
-        _, branch, kind, noise = self.open[-1]
+        _, branch, within, kind, noise = self.open[-1]
         if text and noise < 3:
-            self.blocks[noise].append((branch, kind, text))
+            self.blocks[noise].append((branch, kind, text, within))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -97,7 +105,7 @@ class _Page(HTMLParser):
             self.close_block(tag)
         if tag in VOID:
             return
-        _, branch, kind, noise = self.open[-1]
+        _, branch, within, kind, noise = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = {w.lower() for w in _NAME.findall(_ABOUT.sub("", names))}
         outer, kind = kind, max(kind, 2 if tag == "article" else 1 if tag == "main" or "main" in words else 0)
@@ -108,7 +116,9 @@ class _Page(HTMLParser):
             noise = 1 if noise == 2 and outer == 0 and kind else noise
         elif noise < 3 and (not words.isdisjoint(NOISE_NAMES) or kind == 0 and not words.isdisjoint(HEADER_NAMES)):
             noise = 2
-        self.open.append((tag, f"{branch}/{tag}.{names}" if names else f"{branch}/{tag}", kind, noise))
+        name = f"/{tag}.{names}" if names else f"/{tag}"
+        branch, within = (branch, within + name) if kind and kind == outer else (branch + within + name, "")
+        self.open.append((tag, branch, within, kind, noise))
 
     def close_block(self, tag: str) -> None:
         """A new block or container ends an open paragraph; an item ends the one before it."""
@@ -137,17 +147,47 @@ class _Page(HTMLParser):
         self.text.append(data)
 
 
-def blocks_of(html: str | None) -> list[tuple[str, int, str]]:
-    """The blocks that may be main text, in page order: those in the most article-like part."""
+def _parsed(html: str | None) -> tuple[list[Block], ...]:
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    plain, inside, named = page.blocks
-    best = max((kind for _, kind, _ in plain), default=0)
-    if best == 0 and sum(len(b[2]) for b in inside) > sum(len(b[2]) for b in plain):
-        plain, best = inside, max(kind for _, kind, _ in inside)
-    return [b for b in plain if b[1] == best] or named
+    return page.blocks
+
+
+def _branches(branch: str) -> list[str]:
+    """``branch`` and all that hold it, from the outermost."""
+    parts = branch.split("/")
+    return ["/".join(parts[:i]) for i in range(2, len(parts) + 1)]
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(b[2]) for b in blocks)
+
+
+def _most_like_article(blocks: list[Block]) -> list[Block]:
+    best = max((b[1] for b in blocks), default=0)
+    return [b for b in blocks if b[1] == best]
+
+
+def blocks_of(html: str | None, dull: Collection[int] = ()) -> list[Block]:
+    """The blocks of the main text, in page order: those in the most article-like part, without the
+    branches whose hashes are in ``dull``."""
+    plain, inside, named = _parsed(html)
+    found = _most_like_article(plain)
+    if not (found and found[0][1]) and _length(inside) > _length(plain):
+        found = _most_like_article(inside)
+    found = found or named
+    if not dull:
+        return found
+    gone = {b for b, kind in {b[:2] for b in plain + found}
+            if any(_hash(part) in dull for part in ([b] if kind else _branches(b)))}
+    left = [b for b in found if b[0] not in gone]
+    if not found or not found[0][1]:
+        return left or found
+    # Template articles give way to more text in other articles, else outside.
+    left = left or _most_like_article([b for b in plain if b[0] not in gone])
+    return left if _length(left) > _length([b for b in found if b[0] in gone]) else found
 
 
 def _hash(text: str) -> int:
@@ -155,7 +195,7 @@ def _hash(text: str) -> int:
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """The site style trees of ``pages`` (``host``, ``html``) outside articles: ``host``, ``branch``,
+    """The site style trees of ``pages`` (``host``, ``html``), articles included: ``host``, ``branch``,
     ``pages`` and ``importance``, the larger entropy of presentation and content, from 0 (alike) to 1
     (as much as ``VARIANTS`` equally frequent ones), however many pages there are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,14 +203,12 @@ def branch_importance(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
                 branches: dict[str, tuple[list[str], list[str]]] = {}
-                for branch, kind, text in blocks_of(html):
-                    if kind:
-                        break  # an article, of which all blocks stay
+                plain, inside, named = _parsed(html)
+                for branch, _, text, within in plain + inside or named:
                     # A block counts for its own branch and for all that hold it.
-                    parts = branch.split("/")
-                    for i in range(2, len(parts) + 1):
-                        style, words = branches.setdefault("/".join(parts[:i]), ([], []))
-                        style.append("/".join(parts[i:]))
+                    for part in _branches(branch):
+                        style, words = branches.setdefault(part, ([], []))
+                        style.append(branch[len(part):] + within)
                         words.append(text)
                 rows += [(host, _hash(b), _hash(" ".join(s)), _hash("\n".join(w))) for b, (s, w) in branches.items()]
             yield pa.RecordBatch.from_arrays(
@@ -214,13 +252,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.2, least_pag
         for batch in batches:
             texts = []
             for source, removed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                blocks = blocks_of(source)
-                if removed and blocks and not blocks[0][1]:
-                    gone = set(removed)
-                    parts = [b.split("/") for b, _, _ in blocks]
-                    blocks = [b for b, p in zip(blocks, parts) if gone.isdisjoint(
-                        _hash("/".join(p[:i])) for i in range(2, len(p) + 1))] or blocks
-                texts.append("\n".join(text for _, _, text in blocks))
+                texts.append("\n".join(b[2] for b in blocks_of(source, frozenset(removed or ()))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
                                              [*batch.schema.names[:2], "text"])
 

@@ -17,7 +17,7 @@ from loanpanel.llm.decontaminate import find_contamination, remove_contamination
 from loanpanel.llm.encoder import TextEncoder
 from loanpanel.llm.language import UNKNOWN, codewords, fit_languages, identify_language
 from loanpanel.llm.line_templates import drop_repeated_lines
-from loanpanel.llm.main_text import blocks_of, extract_main_text
+from loanpanel.llm.main_text import blocks_of, branch_importance, extract_main_text
 from loanpanel.llm.packing import pack_documents
 from loanpanel.llm.quality_rules import judge, keep_good
 from loanpanel.llm.simhash import VantagePointTree, keep_one_of_each_group, near_duplicate_groups
@@ -292,6 +292,21 @@ def test_recurring_parts_of_articles_stay(spark):
     assert texts("<div><h2>Part {0}</h2></div><p>{1}", 4000) == [f"Part {i % 5}\n{prose(i, 9)}" for i in range(4000)]
 
 
+def test_articles_that_all_pages_share_are_template(spark):
+    def texts(page, same=False):
+        rows = [(i, "http://h.example/", page.format(prose(0 if same else i, 40))) for i in range(8)]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        importance = branch_importance(pages.selectExpr("'h' AS host", "html")).collect()
+        return [r.text for r in extract_main_text(pages).orderBy("page_id").collect()], {r.importance for r in importance}
+    teaser = "<article class=card><h2>About us</h2><p>We write</article>"
+    own = [prose(i, 40) for i in range(8)]
+    assert texts(teaser + "<div><p>{0}</div>") == (own, {0.0, 1.0})
+    assert texts(teaser + "<article><p>{0}</article>") == (own, {0.0, 1.0})
+    # Copies of one page keep their article, and so do pages with little else.
+    assert texts("<article><p>{0}</article>", same=True) == ([own[0]] * 8, {0.0})
+    assert texts("<article><p>" + own[0] + " {0}</article><div>Box</div>", same=True)[0] == [f"{own[0]} {own[0]}"] * 8
+
+
 def test_main_text_without_its_surroundings(spark):
     article = "<article><h1>A &amp; B</h1><p>One\n  <b>two</b>&eacute;<p>Three</article>"
     assert [b[2] for b in blocks_of(PAGE.format(article))] == ["A & B", "One twoé", "Three"]
