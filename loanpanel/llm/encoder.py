@@ -3,16 +3,18 @@
 The tokenizers used here never build a token across a space that a visible
 character follows: the space belongs to what comes after it.  Texts are
 therefore cut there, the distinct parts of a batch are encoded by the
-tokenizer, and the ids are put together again.  The result equals encoding
-each text in one piece.
+tokenizer, and the ids are put together again.  Nor do they build one from
+letters and the punctuation marks next to them, so such parts take the ids of
+their words and marks.  The result equals encoding each text in one piece.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,13 @@ import pyarrow.compute as pc
 _CUT = re.compile(r" (?=\S)")
 #: A space before white space or at the end, where the plain split at spaces would cut wrongly.
 _LOOSE_SPACE = r" (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
+#: Parts that are cut further, between letters and the marks, digits or line end next to them.  No
+#: apostrophes, which belong to what follows them, and no brackets, which names of added tokens have.
+_OTHER = r"""(?:[!"#$%&()*+,\-./0-9:;=?@^_`~]+\n?|\n)"""
+_CUTTABLE = re.compile(rf" ?[A-Za-z]*(?:{_OTHER}[A-Za-z]+)*{_OTHER}?")
+_PIECES = re.compile(rf" ?(?:[A-Za-z]+|{_OTHER})")
+#: Words given to the tokenizer as one text, which costs it far less than as many texts.
+_JOINED_WORDS = 32
 #: Parts that the cache holds before it starts anew, parts given to the tokenizer at once,
 #: and the bytes of text encoded at a time.
 _CACHED_PARTS, _ENCODED_PARTS, _SLICE_BYTES = 800_000, 20_000, 4 << 20
@@ -70,6 +79,12 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._end = end_id
+        # A word's last token has this suffix; without one, its first token has the space before it.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._at_edge = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self._at_edge[[i for token, i in vocabulary.items() if (
+            token.endswith(self._suffix) if self._suffix else token.startswith("\u0120"))]] = True
         self._new_cache()
 
     def _new_cache(self) -> None:
@@ -81,15 +96,53 @@ class TextEncoder:
         if len(self._cache.codes) > _CACHED_PARTS:
             self._new_cache()
         known = self._cache.codes
-        new = [p for p in parts if p not in known]
-        if new:
-            new = list(dict.fromkeys(new))
-            for a in range(0, len(new), _ENCODED_PARTS):
-                some = new[a:a + _ENCODED_PARTS]
-                found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-                lengths = np.fromiter(map(len, found), np.int64, len(found))
-                self._cache.add(some, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
-        return np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        codes = np.fromiter(map(known.get, parts, repeat(-1)), np.int64, len(parts))
+        lacking = np.flatnonzero(codes < 0)
+        if len(lacking):
+            new = [parts[i] for i in lacking.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            codes[lacking] = np.fromiter(map(known.__getitem__, new), np.int64, len(new))
+        return codes
+
+    def _learn(self, new: list[str]) -> None:
+        """Add distinct parts that the cache lacks."""
+        known = self._cache.codes
+        words, others, cut = [], [], {}
+        for part in new:
+            if part[0] == " " and part[1:].isalpha():
+                words.append(part)
+            elif _CUTTABLE.fullmatch(part) and len(pieces := _PIECES.findall(part)) > 1:
+                cut[part] = pieces
+            else:
+                others.append(part)
+        flat = list(chain.from_iterable(cut.values()))
+        lacking = set(flat).difference(known, new)
+        words += [p for p in lacking if p[0] == " " and p[1:].isalpha()]
+        others += [p for p in lacking if p[0] != " " or not p[1:].isalpha()]
+        for parts, tokens_of in ((words, self._tokens_of_words), (others, self._tokens_of)):
+            for a in range(0, len(parts), _ENCODED_PARTS):
+                some = parts[a:a + _ENCODED_PARTS]
+                self._cache.add(some, *tokens_of(some))
+        if cut:
+            codes = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
+            starts = self._cache.starts[codes]
+            lengths = self._cache.starts[codes + 1] - starts
+            firsts = np.cumsum([0, *map(len, cut.values())])[:-1]
+            self._cache.add(list(cut), _joined(self._cache.ids, starts, lengths), np.add.reduceat(lengths, firsts))
+
+    def _tokens_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``parts``, one after another, and how many each has."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _tokens_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters with a space before them."""
+        ids, _ = self._tokens_of(["".join(words[a:a + _JOINED_WORDS]) for a in range(0, len(words), _JOINED_WORDS)])
+        edges = np.flatnonzero(self._at_edge[ids])
+        if len(edges) != len(words):  # the tokenizer cuts some of these words itself
+            return self._tokens_of(words)
+        return ids, np.diff(edges, prepend=-1) if self._suffix else np.diff(edges, append=len(ids))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = pc.split_pattern(texts, " ")
@@ -127,7 +180,11 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str, end_id: int) -> TextEncoder:
-    """The encoder of this Python worker, whose cache serves all of its tasks."""
+    """The encoder of this Python worker, whose cache serves all of its tasks.
+
+    It keeps to one thread, as other tasks use the other cores.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path, end_id)
 
 

@@ -146,6 +146,35 @@ def test_encoder_equals_the_tokenizer():
         assert got == [plain.encode(t, add_special_tokens=False).ids + [1] for t in texts]
 
 
+def test_encoder_equals_the_tokenizer_next_to_marks():
+    from tokenizers import Tokenizer
+    rng = random.Random(5)
+    parts = [" ", " ", "\n", "\n", "word", "Two", "don't", "'s", "'", ",", "...", "(", "12", "_", "*", "<|endoftext|>", "é",
+             "e\u0301", "İ", "ß", "中文", "<", "\"", "\t", "\u0345", "ᄀ", "Ġ", "</w>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(4000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        plain = Tokenizer.from_file(tokenizer(name))
+        got = [x.tolist() for _, ids, ends in TextEncoder(tokenizer(name), 1).encode(pa.array(texts))
+               for x in np.split(ids, ends[:-1])]
+        assert got == [plain.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
+def test_encoder_gives_new_words_to_the_tokenizer_in_groups():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=9)) + rng.choice(["", ",", ".\nAnd"]) for _ in range(6400)]
+    encoder = TextEncoder(tokenizer("word_bpe_49k.json"), 1)
+    given = []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return inner.encode_batch_fast(texts, **options)
+
+    inner, encoder._tokenizer = encoder._tokenizer, Watched()
+    list(encoder.encode(pa.array([" ".join(words)])))
+    assert len(given) < len(words) / 20
+
+
 def test_token_files_hold_every_document(spark, odd, empty, tmp_path):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
