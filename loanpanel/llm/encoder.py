@@ -91,10 +91,19 @@ class TextEncoder:
         self._cache = _Cache()
         self._cache.add([""], np.array([self._end], np.uint32), np.array([1]))  # code 0 ends a text
 
+    def _renew_cache(self, parts: list[str]) -> None:
+        """Forget all parts but those of ``parts``, most of which are common ones."""
+        old = self._cache
+        self._new_cache()
+        kept = [p for p in dict.fromkeys(parts) if p and p in old.codes]
+        codes = np.fromiter(map(old.codes.__getitem__, kept), np.int64, len(kept))
+        lengths = old.starts[codes + 1] - old.starts[codes]
+        self._cache.add(kept, _joined(old.ids, old.starts[codes], lengths), lengths)
+
     def _codes_of(self, parts: list[str]) -> np.ndarray:
         """The cache's code of each part; parts it lacks are encoded first."""
         if len(self._cache.codes) > _CACHED_PARTS:
-            self._new_cache()
+            self._renew_cache(parts)
         known = self._cache.codes
         codes = np.fromiter(map(known.get, parts, repeat(-1)), np.int64, len(parts))
         lacking = np.flatnonzero(codes < 0)
@@ -109,7 +118,7 @@ class TextEncoder:
         known = self._cache.codes
         words, others, cut = [], [], {}
         for part in new:
-            if part[0] == " " and part[1:].isalpha():
+            if self._may_join(part):
                 words.append(part)
             elif _CUTTABLE.fullmatch(part) and len(pieces := _PIECES.findall(part)) > 1:
                 cut[part] = pieces
@@ -117,8 +126,8 @@ class TextEncoder:
                 others.append(part)
         flat = list(chain.from_iterable(cut.values()))
         lacking = set(flat).difference(known, new)
-        words += [p for p in lacking if p[0] == " " and p[1:].isalpha()]
-        others += [p for p in lacking if p[0] != " " or not p[1:].isalpha()]
+        words += [p for p in lacking if self._may_join(p)]
+        others += [p for p in lacking if not self._may_join(p)]
         for parts, tokens_of in ((words, self._tokens_of_words), (others, self._tokens_of)):
             for a in range(0, len(parts), _ENCODED_PARTS):
                 some = parts[a:a + _ENCODED_PARTS]
@@ -130,6 +139,10 @@ class TextEncoder:
             firsts = np.cumsum([0, *map(len, cut.values())])[:-1]
             self._cache.add(list(cut), _joined(self._cache.ids, starts, lengths), np.add.reduceat(lengths, firsts))
 
+    def _may_join(self, part: str) -> bool:
+        """Whether exactly one token of ``part`` is at an edge."""
+        return part[0] == " " and part[1:].isalpha() if self._suffix else part.rfind(" ") == 0
+
     def _tokens_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``parts``, one after another, and how many each has."""
         found = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]

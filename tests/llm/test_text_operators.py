@@ -175,6 +175,18 @@ def test_encoder_gives_new_words_to_the_tokenizer_in_groups():
     assert len(given) < len(words) / 20
 
 
+def test_encoder_keeps_common_parts_when_its_cache_is_full(monkeypatch):
+    monkeypatch.setattr("loanpanel.llm.encoder._CACHED_PARTS", 50)
+    rng = random.Random(7)
+    encoder = TextEncoder(tokenizer("byte_bpe_50k.json"), 1)
+    for _ in range(5):
+        text = " ".join(["", "", "the", "of", *("".join(rng.choices("abcdefgh", k=9)) for _ in range(60))])
+        (_, ids, _), = encoder.encode(pa.array([text]))
+        assert ids.tolist() == [*encoder._tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    encoder._renew_cache([" the", " of", " unseen"])
+    assert set(encoder._cache.codes) == {"", " the", " of"}
+
+
 def test_token_files_hold_every_document(spark, odd, empty, tmp_path):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
