@@ -6,9 +6,12 @@ never shuffled.
 
 *Counts.*  Phrases are grown from the shards' intervals, one word at a time.  A phrase can only be
 frequent if it is so without its first and without its last word, so no others are grown.  The
-counts of one length are first summed by hash, which tells the shards through a bit table of
-bounded size what may be frequent.  Only that is spelled out and summed exactly.  Phrases that
-share a hash or a bit let more through, which the exact sums then drop; they never hide one.
+counts of one length are first summed by part of a hash, which tells the shards through a bit table
+of bounded size what may be frequent.  Phrases that share such a part or a bit let more through, but
+never hide one.  What came through is summed again by two whole hashes, 128 bits, which tell all
+phrases apart.  A task adds up several shards first, so what is sent grows with the number of
+phrases and not with the number of shards that have them.  In the end, one of the shards that have
+a frequent phrase spells it out.
 
 *Scores.*  What remains are frequent phrases only.  Their parts, extensions and scores are
 joins and sums of exact numbers.
@@ -25,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -46,6 +50,8 @@ _PIECE = 1 << 20
 _PART_WORDS = 1 << 22
 #: Bits within a part, and those at the end of a hash that are not used then.
 _PART_BITS, _UNUSED = 31, 33
+#: Phrases that a task holds, with their counts so far, before it sends them on (40 MB).
+_HELD = 1_000_000
 
 _KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -136,20 +142,24 @@ class _Table:
         return has
 
 
+def _read_index(shard: str) -> PhraseIndex:
+    files, path = open_filesystem(shard)
+    with files.open_input_file(path) as source:
+        return PhraseIndex.from_bytes(source.read())
+
+
 def _grown(names: Iterable[str], langs: Iterable[str], tables: list[_Table],
-           longest: int) -> Iterator[tuple[str, PhraseIndex, Phrases]]:
+           longest: int) -> Iterator[tuple[tuple[str, str], PhraseIndex, Phrases]]:
     """Phrases of each length in each shard; those that miss the table of their length do not grow."""
     readers = [t.reader() for t in tables]
     for name, lang in zip(names, langs):
-        files, path = open_filesystem(name)
-        with files.open_input_file(path) as source:
-            index = PhraseIndex.from_bytes(source.read())
+        index = _read_index(name)
         for phrases in index.intervals(longest, _seed(lang)):
             if phrases.length <= len(readers):
                 phrases.frequent = readers[phrases.length - 1](phrases.value)
             else:
                 phrases.frequent = np.zeros(len(phrases.value), dtype=bool)
-            yield lang, index, phrases
+            yield (name, lang), index, phrases
 
 
 def _hashes_of_words(frequent: DataFrame) -> DataFrame:
@@ -163,17 +173,22 @@ def _hashes_of_words(frequent: DataFrame) -> DataFrame:
     return frequent.select("lang", "phrase").mapInArrow(run, "hash long")
 
 
+def _part_width(words: int) -> int:
+    """With how many bits a hash names its part; the bits within the part follow."""
+    width = 0
+    while (_PART_WORDS << width) < words:
+        width += 1
+    return width
+
+
 def _frequent_hashes(shards: DataFrame, words: int, tables: list[_Table], least: int) -> DataFrame:
     """Hashes of the frequent phrases one word longer than those of the last of ``tables``.
 
     Shards send sorted parts of hashes with their counts, a few bytes for each phrase.  The more
     ``words`` there are, the more parts, so that a part stays small, and the more bits are compared.
     """
-    length, parts = len(tables) + 1, 1
-    while parts * _PART_WORDS < words:
-        parts *= 2
-    # A hash begins with its part, then come the bits within the part.
-    width = parts.bit_length() - 1
+    length, width = len(tables) + 1, _part_width(words)
+    parts = 1 << width
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,6 +239,83 @@ def _table_of(hashes: DataFrame) -> _Table:
     return _Table(folder, size)
 
 
+def _summed(entries: list[np.ndarray], pick: int) -> list[np.ndarray]:
+    """One entry for each phrase (two hashes, occurrences, shard, row, size), in order of its hashes.
+
+    Any shard that has a phrase can spell it; hash number ``pick`` deals the phrases out evenly.
+    """
+    first, second, n, *place = entries
+    order = np.lexsort((second, first))
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)
+    opens = np.flatnonzero(opens)
+    one = order[opens]
+    chosen = order[opens + entries[pick][one] % np.diff(opens, append=len(order))]
+    return [first[one], second[one], np.add.reduceat(n[order], opens) if len(opens) else n, *[c[chosen] for c in place]]
+
+
+def frequent_phrases(shards: DataFrame, words: int, tables: list[_Table], longest: int, least: int) -> DataFrame:
+    """Phrases of 2 to ``longest`` words with ``least`` occurrences in all ``shards`` of their language.
+
+    Each is one row (``lang``, ``phrase``, ``size``, ``a``), spelled out by one of the shards that have it.
+    A task adds up the shards of one language before it sends anything.
+    """
+    width, most = _part_width(words), _HELD
+    entry = {"first": "long", "second": "long", "n": "long", "number": "long", "row": "int", "size": "int"}
+
+    def packed(entries: list[np.ndarray]) -> pa.RecordBatch:
+        value = entries[0].view(np.uint64)
+        part = (value >> np.uint64(_UNUSED - width) >> np.uint64(_PART_BITS)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        held, opens = np.unique(part[order], return_index=True)
+        limits = pa.array(np.append(opens, len(part)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(limits, pa.array(c[order])) for c in entries]
+        return pa.RecordBatch.from_arrays([pa.array(held), *lists], ["part", *entry])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, held = [], 0
+        for batch in batches:
+            number_of = dict(zip(batch["shard"].to_pylist(), batch["number"].to_pylist()))
+            for (shard, lang), index, phrases in _grown(number_of, batch["lang"].to_pylist(), tables, longest):
+                if phrases.length == 1:
+                    continue
+                chosen = np.flatnonzero(phrases.frequent)
+                row = phrases.row[chosen].astype(np.int32)
+                gathered.append([
+                    phrases.value[chosen].view(np.int64),
+                    index.second_hash(row, phrases.length, _seed(lang)).view(np.int64),
+                    phrases.count[chosen].astype(np.int64), np.full(len(row), number_of[shard]), row,
+                    np.full(len(row), phrases.length, np.int32)])
+                held += len(row)
+                if held >= 2 * most:
+                    gathered = [_summed([np.concatenate(c) for c in zip(*gathered)], 1)]
+                    held = len(gathered[0][0])
+                    if held >= most:
+                        yield packed(gathered[0])
+                        gathered, held = [], 0
+        if held:
+            yield packed(_summed([np.concatenate(c) for c in zip(*gathered)], 1))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        _, _, n, *place = _summed([pc.list_flatten(table[c]).to_numpy() for c in entry], 0)
+        return pa.table([c[n >= least] for c in (n, *place)], ["a", "number", "row", "size"])
+
+    def spell(table: pa.Table) -> pa.Table:
+        index = _read_index(table["shard"][0].as_py())
+        size, spelled = table["size"].to_numpy(), []
+        for length in np.unique(size).tolist():
+            part = table.filter(pa.array(size == length))
+            spelled.append(pa.table({"lang": part["lang"], "phrase": index.text_of(part["row"].to_numpy(), length),
+                                     "size": part["size"], "a": part["a"]}))
+        return pa.concat_tables(spelled)
+
+    lists = ", ".join(f"{c} array<{kind}>" for c, kind in entry.items())
+    tasks = 4 * shards.sparkSession.sparkContext.defaultParallelism
+    return (shards.repartitionByRange(tasks, "lang", "shard").mapInArrow(send, f"part long, {lists}")
+            .groupBy("part").applyInArrow(add_up, "a long, number long, row int, size int")
+            .join(shards, "number").groupBy("shard").applyInArrow(spell, "lang string, phrase string, size int, a long"))
+
+
 def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang: str = "lang", text: str = "text",
                   shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in their language.
@@ -235,29 +327,17 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang: str
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = stored(write_shards(texts, longest, shard_words), "words")
     sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
-    shards = stored(words.select("lang", "shard").distinct(), "shards")
-    shards = shards.repartition(max(1, shards.count()))  # a shard is little to read and much to work on
+    shards = words.select("lang", "shard").distinct().withColumn("number", F.monotonically_increasing_id())
+    shards = stored(shards, "shards")
+    spread = shards.repartition(max(1, shards.count()))  # a shard is little to read and much to work on
     total = sizes.agg(F.sum("n")).first()[0] or 0
     singles = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     singles = stored(singles.select("lang", "phrase", F.lit(1).alias("size"), "a"), "frequent-words")
     tables = [_table_of(_hashes_of_words(singles))]
     while len(tables) < longest:
-        tables.append(_table_of(_frequent_hashes(shards, total, tables, least)))
+        tables.append(_table_of(_frequent_hashes(spread, total, tables, least)))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, index, phrases in _grown(batch["shard"].to_pylist(), batch["lang"].to_pylist(), tables, longest):
-                if phrases.length == 1:
-                    continue
-                chosen = np.flatnonzero(phrases.frequent)
-                for a in range(0, len(chosen), 100_000):
-                    part = chosen[a:a + 100_000]
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": [lang] * len(part), "phrase": index.text_of(phrases, part),
-                        "size": np.full(len(part), phrases.length, np.int32), "n": phrases.count[part].astype(np.int64)})
-
-    named = shards.mapInArrow(spell, "lang string, phrase string, size int, n long")
-    found = named.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    found = frequent_phrases(shards, total, tables, longest, least)
     return stored(found.unionByName(singles), "phrases"), sizes
 
 

@@ -14,8 +14,8 @@ import xxhash
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def word_hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
 def longer_hash(word: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -56,6 +56,10 @@ class PhraseIndex:
     def names(self) -> pa.Array:
         return pa.array(self.joined.split(b" "), pa.binary()).cast(pa.string())
 
+    @cached_property
+    def _second_hashes(self) -> np.ndarray:
+        return np.concatenate([[np.uint64(0)], word_hashes(self.joined.split(b" "), seed=1)])
+
     @classmethod
     def build(cls, words: np.ndarray, names: list[bytes], depth: int) -> PhraseIndex:
         """The index of ``words`` (numbers, the last one 0) for phrases of up to ``depth`` words."""
@@ -118,12 +122,21 @@ class PhraseIndex:
             good = np.zeros(len(start), dtype=bool)
             good[kept[found.frequent]] = True
 
-    def text_of(self, phrases: Phrases, chosen: np.ndarray) -> pa.Array:
-        """The words of the ``chosen`` phrases, joined by spaces."""
+    def _words_from(self, row: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        """The numbers of the words that each ``row`` begins with, one place after the other."""
         first_row = np.cumsum(self.sizes)
-        row, parts = phrases.row[chosen], []
-        for _ in range(phrases.length):
-            word = np.searchsorted(first_row, row, "right")
-            parts.append(self.names.take(pa.array(word - 1)))
+        for _ in range(length):
+            yield np.searchsorted(first_row, row, "right")
             row = self.follow[row]
+
+    def second_hash(self, row: np.ndarray, length: int, seed: np.ndarray) -> np.ndarray:
+        """Hashes of the first ``length`` words of each ``row`` that don't depend on :attr:`Phrases.value`."""
+        value = np.repeat(seed, len(row))
+        for word in self._words_from(row, length):
+            value = longer_hash(self._second_hashes[word], value)
+        return value
+
+    def text_of(self, row: np.ndarray, length: int) -> pa.Array:
+        """The first ``length`` words of each ``row``, joined by spaces."""
+        parts = [self.names.take(pa.array(word - 1)) for word in self._words_from(row, length)]
         return pc.binary_join_element_wise(*parts, " ")

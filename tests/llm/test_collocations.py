@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from loanpanel.llm import collocations
 from loanpanel.llm.collocations import mine_collocations
 
 SCHEMA = "lang string, text string, phrase int"
@@ -72,3 +73,14 @@ def test_collocations_equal_plain_counts(spark, shard_words, top):
 def test_no_frequent_phrase_and_no_rows(spark):
     assert mine_collocations(spark.createDataFrame([("en", "one two", 1)], SCHEMA)).collect() == []
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("held", [1, 1_000_000])
+def test_a_phrase_of_many_shards_is_spelled_out_once(spark, monkeypatch, held):
+    monkeypatch.setattr(collocations, "_HELD", held)
+    spelled, frequent_phrases = [], collocations.frequent_phrases
+    monkeypatch.setattr(collocations, "frequent_phrases", lambda *a: spelled.append(frequent_phrases(*a)) or spelled[-1])
+    docs = spark.createDataFrame([("en", "one two three", i) for i in range(40)], SCHEMA).repartition(8)
+    collocations.count_phrases(docs, longest=3)
+    assert sorted(map(tuple, spelled[0].select("phrase", "a").collect())) == [
+        ("one two", 40), ("one two three", 40), ("two three", 40)]
